@@ -1,0 +1,21 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task. Price and
+# label dimensions hold thousands of rows; above this the join falls back to
+# a shuffled join, with adaptive execution splitting skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the DataFrame has at most ``max_rows`` rows (a bounded count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension for broadcast only if its row count is within the limit."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
