@@ -46,9 +46,10 @@ def silver_events(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_
 
 # --------------------------------------------------------------- gold
 
-def _gold(name: str):
+def _gold(name: str, columns: tuple[str, ...] | None = None, drop: tuple[str, ...] = ()):
     def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-        return public(getattr(_model(spark, data_dir, ctx), name))
+        table = public(getattr(_model(spark, data_dir, ctx), name)).drop(*drop)
+        return table.select(*columns) if columns else table
 
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` table over the whole feed (payload columns left out)."
@@ -68,13 +69,19 @@ fact_round_opens = _gold("fact_round_opens")
 fact_round_closes = _gold("fact_round_closes")
 amulet_lock_lifecycle = _gold("amulet_lock_lifecycle")
 token_transfers_usd = _gold("token_transfers_usd")
-cex_flows = _gold("cex_flows")
+# The published exchange-flow columns; the stored table also carries every priced-transfer column.
+CEX_FLOW_COLUMNS = (
+    "update_id", "migration_id", "record_time", "effective_at", "event_id", "event_index", "choice", "output_index",
+    "sender", "receiver", "amount", "amount_usd", "price", "exchange_name", "direction",
+    "inter_exchange_transfer_receiving_exchange",
+)
+cex_flows = _gold("cex_flows", CEX_FLOW_COLUMNS)
 prices_hourly = _gold("prices_hourly")
 asset_metadata = _gold("asset_metadata")
 dim_labels = _gold("dim_labels")
 validator_onboarding_requests = _gold("validator_onboarding_requests")
 validator_onboarding_events = _gold("validator_onboarding_events")
-onboarding_request_expirations = _gold("onboarding_request_expirations")
+onboarding_request_expirations = _gold("onboarding_request_expirations", drop=("exercise_result",))
 validator_offboarding_events = _gold("validator_offboarding_events")
 validator_activity = _gold("validator_activity")
 validator_rewards = _gold("fact_validator_rewards")

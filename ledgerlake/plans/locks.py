@@ -91,7 +91,7 @@ def amulet_lock_lifecycle(locks: DataFrame, unlocks: DataFrame, ctx: RunContext
     l = locks.select(
         "locked_amulet_contract_id", "amulet_owner", "lock_holders", F.col("effective_at").alias("locked_at"),
         "lock_expires_at", "locked_amount", "amount_created_at_round", "rate_per_round",
-        F.col("event_id").alias("lock_event_id"), "created_at", "signatories", "observers",
+        F.col("event_id").alias("lock_event_id"),
         F.col("modified_timestamp").alias("l_modified"), F.col("inserted_timestamp").alias("l_inserted"),
     )
     u = unlocks.select(
@@ -117,7 +117,6 @@ def amulet_lock_lifecycle(locks: DataFrame, unlocks: DataFrame, ctx: RunContext
             F.when(unlocked, F.col("lock_expires_at") < F.col("unlocked_at")).otherwise(expired), F.lit(False)
         ).alias("was_unlocked_after_expiry"),
         F.coalesce("unlocked_at", "locked_at").alias("most_recent_activity"),
-        "created_at", "signatories", "observers",
         key_of("ez_amulet_lock_lifecycle_id", "lock_event_id"),
         greatest_strict("l_inserted", "u_inserted").alias("inserted_timestamp"),
         greatest_strict("l_modified", "u_modified").alias("modified_timestamp"),
