@@ -193,16 +193,20 @@ def write_table(
     sort_by: list[str] | None = None,
     mode: str = "overwrite",
     dynamic: bool = False,
+    shuffle: bool = True,
 ) -> None:
     """Write a table laid out by a date column and sorted within files.
 
     Range partitioning on ``(partition_col, *sort_by)`` spreads a busy day over
     several tasks instead of sending a whole day to one, and sorted files give
-    tight min/max statistics for key lookups and watermark scans.
+    tight min/max statistics for key lookups and watermark scans. Pass
+    ``shuffle=False`` when the input already comes from a table laid out by
+    the same date (a narrow projection of it): each task then writes the
+    dates it read, with no exchange.
     """
     order = ([partition_col] if partition_col else []) + list(sort_by or [])
-    out = df.repartitionByRange(*order) if order else df
-    if sort_by:
+    out = df.repartitionByRange(*order) if (order and shuffle) else df
+    if order:
         out = out.sortWithinPartitions(*order)
     # Explicit per write: a whole-table rewrite must not keep stale partitions.
     w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -218,16 +222,18 @@ def replace_table(
     partition_col: str | None = None,
     sort_by: list[str] | None = None,
     partitions_only: bool = False,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Stage ``df`` next to ``path``, then write it over ``path``; returns the new table.
 
     ``df`` may read ``path`` itself. With ``partitions_only`` only the date
     partitions present in ``df`` are replaced (dynamic partition overwrite).
+    The staged copy is already laid out, so the second write is a plain copy.
     """
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    write_table(df, staging, partition_col, sort_by)
+    write_table(df, staging, partition_col, sort_by, shuffle=shuffle)
     staged = spark.read.parquet(staging)
-    write_table(staged, path, partition_col, sort_by, dynamic=partitions_only)
+    write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=False)
     return spark.read.parquet(path)
 
 
@@ -240,15 +246,16 @@ def merge_into(
     partition_col: str | None = None,
     sort_by: list[str] | None = None,
     check_keys: bool = True,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Upsert ``batch`` into the table at ``path`` (created by the first call)."""
     target = read_if_exists(spark, path)
     if target is None:
-        write_table(batch, path, partition_col, sort_by)
+        write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.parquet(path)
     if check_keys:
         assert_unique_keys(batch, keys)
-    return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by)
+    return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by, shuffle=shuffle)
 
 
 def merge_into_range(
@@ -259,11 +266,12 @@ def merge_into_range(
     partition_col: str,
     preserve: tuple[str, ...] = ("inserted_timestamp",),
     sort_by: list[str] | None = None,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Date-bounded upsert that rewrites only the partitions in the batch's date range."""
     target = read_if_exists(spark, path)
     if target is None:
-        write_table(batch, path, partition_col, sort_by)
+        write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.parquet(path)
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve)
     return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)

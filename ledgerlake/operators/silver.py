@@ -55,7 +55,11 @@ def _event_map(doc: Column) -> Column:
 
 def silver_updates(raw: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One row per de-duplicated update: envelope, sorted event ids and event count."""
-    d = dedupe_updates(raw)
+    return updates_from_deduped(dedupe_updates(raw), ctx)
+
+
+def updates_from_deduped(d: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Silver update rows from already de-duplicated, parsed updates (see :func:`dedupe_updates`)."""
     event_ids = F.coalesce(F.array_sort(F.map_keys(_event_map(F.col("doc")))), F.array().cast(ARR))
     return d.select(
         "update_id",

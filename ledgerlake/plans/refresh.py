@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext
 from ledgerlake.model import LedgerModel
 from ledgerlake.operators import incremental as inc
-from ledgerlake.operators.silver import dedupe_updates, explode_events, latest_per_key, silver_updates
+from pyspark import StorageLevel
+
+from ledgerlake.operators.silver import dedupe_updates, explode_events, latest_per_key, updates_from_deduped
 from ledgerlake.plans.dimensions import asset_metadata, dim_labels, prices_hourly
 from ledgerlake.plans.ledger import fact_updates
 from ledgerlake.plans.valued import token_transfers_usd
@@ -89,13 +91,16 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: Run
     ev_path, up_path = f"{warehouse}/silver_events", f"{warehouse}/silver_updates"
     mark = inc.watermark(inc.read_if_exists(spark, ev_path))
     changed = inc.changed_since(raw, mark, "inserted_timestamp", SILVER_LOOKBACK)
-    deduped = dedupe_updates(changed)
-    ups = _dated(silver_updates(changed, ctx))
+    # The de-duplicated batch feeds both silver tables; keep it rather than
+    # re-running the window and the JSON parse for each write.
+    deduped = dedupe_updates(changed).persist(StorageLevel.MEMORY_AND_DISK)
+    ups = _dated(updates_from_deduped(deduped, ctx))
     evs = _dated(explode_events(deduped, ctx))
     inc.merge_into_range(spark, up_path, ups, ["effective_at", "migration_id", "update_id"], DATE_COL, sort_by=["update_id"])
     inc.merge_into_range(
         spark, ev_path, evs, ["effective_at", "migration_id", "event_id"], DATE_COL, sort_by=["choice", "event_id"]
     )
+    deduped.unpersist()
     return _undated(spark.read.parquet(up_path)), _undated(spark.read.parquet(ev_path))
 
 
@@ -104,10 +109,12 @@ def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: st
         target = inc.read_if_exists(spark, path)
         if target is not None:
             batch = latest_per_key(batch, list(spec.keys), [F.col("effective_at").desc(), F.col("event_id").desc()])
+    # Gold tables are narrow projections of the date-laid-out silver table, so
+    # their first build keeps that layout without another exchange.
     if spec.dated:
-        inc.merge_into_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by))
+        inc.merge_into_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by), shuffle=False)
     else:
-        inc.merge_into(spark, path, batch, list(spec.keys), sort_by=list(spec.sort_by), check_keys=True)
+        inc.merge_into(spark, path, batch, list(spec.keys), sort_by=list(spec.sort_by), check_keys=True, shuffle=False)
 
 
 def refresh(
@@ -144,7 +151,8 @@ def refresh(
     recent = inc.changed_since(transfers, inc.watermark(tt_target), "modified_timestamp", REPRICE_LOOKBACK)
     priced = token_transfers_usd(recent, model.prices_hourly, ctx)
     inc.merge_into_range(
-        spark, tt_path, _dated(priced), ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"]
+        spark, tt_path, _dated(priced), ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"],
+        shuffle=False,
     )
     written.append(("token_transfers_usd", tt_path))
 
