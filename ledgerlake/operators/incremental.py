@@ -232,7 +232,7 @@ def replace_table(
     """
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write_table(df, staging, partition_col, sort_by, shuffle=shuffle)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=False)
     return spark.read.parquet(path)
 

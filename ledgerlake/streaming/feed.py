@@ -69,6 +69,8 @@ def merge_by_update(spark: SparkSession, path: str, rows: DataFrame, copies: Dat
     copy of each update (including updates that produce no rows). Only the
     dates holding new rows or replaced rows are rewritten.
     """
+    if not copies.limit(1).count():
+        return
     target = inc.read_if_exists(spark, path)
     if target is None:
         inc.write_table(rows, path, DATE_COL)
@@ -124,7 +126,10 @@ def stream_refresh(
         copies.unpersist()
 
     run_stream(spark, page_stream(spark, source_dir, name_glob), handle, checkpoint)
-    return spark.read.parquet(events_path).select(*STREAM_EVENT_COLUMNS)
+    table = inc.read_if_exists(spark, events_path)
+    if table is None:
+        return explode_events(winning_copies(spark.read.parquet(source_dir).limit(0)), ctx).select(*STREAM_EVENT_COLUMNS)
+    return table.select(*STREAM_EVENT_COLUMNS)
 
 
 # ------------------------------------------------------------ exchange flows
