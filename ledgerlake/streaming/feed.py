@@ -128,7 +128,8 @@ def stream_refresh(
     run_stream(spark, page_stream(spark, source_dir, name_glob), handle, checkpoint)
     table = inc.read_if_exists(spark, events_path)
     if table is None:
-        return explode_events(winning_copies(spark.read.parquet(source_dir).limit(0)), ctx).select(*STREAM_EVENT_COLUMNS)
+        pages = spark.read.option("pathGlobFilter", name_glob).parquet(source_dir).limit(0)
+        return explode_events(winning_copies(pages), ctx).select(*STREAM_EVENT_COLUMNS)
     return table.select(*STREAM_EVENT_COLUMNS)
 
 
