@@ -143,8 +143,9 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str, ctx: RunContext = DEFA
     src = LedgerSources(spark, data_dir)
     rows = pages.raw_updates(pages.flatten_pages(src.feed_pages), ctx)
     path = raw_table or fresh_path(spark, "ledger_updates")
-    rows.withColumn("record_date", F.to_date("record_time")).write.mode("append").partitionBy("record_date").parquet(path)
-    stored = spark.read.parquet(path).filter(F.col("_invocation_id") == ctx.run_id)
+    laid_out = rows.withColumn("record_date", F.to_date("record_time"))
+    laid_out.write.mode("append").partitionBy("record_date").parquet(path)
+    stored = spark.read.schema(laid_out.schema).parquet(path).filter(F.col("_invocation_id") == ctx.run_id)
     return stored.select("page_id", "update_id", "migration_id", "record_time", "update_json", "inserted_timestamp", "_invocation_id")
 
 
@@ -221,13 +222,15 @@ def incremental_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, before, _ = _split_runs(spark, data_dir)
     path = fresh_path(spark, "silver_events")
     keys = ["effective_at", "migration_id", "event_id"]
-    first = explode_events(dedupe_updates(before), DEFAULT_CONTEXT.at(FIRST_RUN))
-    inc.write_table(first.withColumn("effective_date", F.to_date("effective_at")), path, "effective_date")
-    mark = inc.watermark(spark.read.parquet(path))
+    first = explode_events(dedupe_updates(before), DEFAULT_CONTEXT.at(FIRST_RUN)).withColumn(
+        "effective_date", F.to_date("effective_at")
+    )
+    inc.write_table(first, path, "effective_date")
+    mark = inc.watermark(spark.read.schema(first.schema).parquet(path))
     changed = inc.changed_since(raw, mark, "inserted_timestamp", dt.timedelta(minutes=5))
     batch = explode_events(dedupe_updates(changed), DEFAULT_CONTEXT.at(SECOND_RUN))
     inc.merge_into_range(spark, path, batch.withColumn("effective_date", F.to_date("effective_at")), keys, "effective_date")
-    return spark.read.parquet(path).select(
+    return spark.read.schema(first.schema).parquet(path).select(
         "migration_id", "event_id", "effective_at", "update_id", "event_type", "choice",
         "_inserted_timestamp", "inserted_timestamp", "modified_timestamp",
     )
@@ -257,7 +260,7 @@ def upsert_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inc.write_table(dated(target), path, "effective_date")
     inc.merge_into_range(spark, path, dated(batch), ["migration_id", "event_id"], "effective_date")
-    return spark.read.parquet(path).select(*_MERGE_COLUMNS)
+    return spark.read.schema(dated(target).schema).parquet(path).select(*_MERGE_COLUMNS)
 
 
 def delete_insert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

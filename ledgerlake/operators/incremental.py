@@ -234,7 +234,7 @@ def replace_table(
     write_table(df, staging, partition_col, sort_by, shuffle=shuffle)
     staged = spark.read.schema(df.schema).parquet(staging)
     write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=False)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def merge_into(
@@ -252,7 +252,7 @@ def merge_into(
     target = read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
-        return spark.read.parquet(path)
+        return spark.read.schema(batch.schema).parquet(path)
     if check_keys:
         assert_unique_keys(batch, keys)
     return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by, shuffle=shuffle)
@@ -272,6 +272,6 @@ def merge_into_range(
     target = read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
-        return spark.read.parquet(path)
+        return spark.read.schema(batch.schema).parquet(path)
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve)
     return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)

@@ -101,7 +101,8 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: Run
         spark, ev_path, evs, ["effective_at", "migration_id", "event_id"], DATE_COL, sort_by=["choice", "event_id"]
     )
     deduped.unpersist()
-    return _undated(spark.read.parquet(up_path)), _undated(spark.read.parquet(ev_path))
+    # Read back with the known schema: a batch with no rows leaves no data files.
+    return _undated(spark.read.schema(ups.schema).parquet(up_path)), _undated(spark.read.schema(evs.schema).parquet(ev_path))
 
 
 def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: str) -> None:
@@ -131,7 +132,10 @@ def refresh(
     src = LedgerSources(spark, data_dir)
     ups, evs = refresh_silver(spark, src.ledger_updates, warehouse, ctx)
     model = LedgerModel(spark, data_dir, ctx, events=evs)
-    written: list[tuple[str, str]] = [("silver_updates", f"{warehouse}/silver_updates"), ("silver_events", f"{warehouse}/silver_events")]
+    written: list[tuple[str, str, object]] = [
+        ("silver_updates", f"{warehouse}/silver_updates", ups.schema),
+        ("silver_events", f"{warehouse}/silver_events", evs.schema),
+    ]
 
     for spec in CATALOG:
         path = f"{warehouse}/{spec.name}"
@@ -142,11 +146,11 @@ def refresh(
             source = getattr(model, spec.name)
         batch = inc.changed_since(source, inc.watermark(target), "modified_timestamp", spec.lookback)
         _merge_spec(spark, spec, batch, path)
-        written.append((spec.name, path))
+        written.append((spec.name, path, (_dated(batch) if spec.dated else batch).schema))
 
     # Priced transfers: re-price transfers modified in the last six hours.
     tt_path = f"{warehouse}/token_transfers_usd"
-    transfers = _undated(spark.read.parquet(f"{warehouse}/fact_transfers"))
+    transfers = _undated(spark.read.schema(_dated(model.fact_transfers).schema).parquet(f"{warehouse}/fact_transfers"))
     tt_target = inc.read_if_exists(spark, tt_path)
     recent = inc.changed_since(transfers, inc.watermark(tt_target), "modified_timestamp", REPRICE_LOOKBACK)
     priced = token_transfers_usd(recent, model.prices_hourly, ctx)
@@ -154,15 +158,16 @@ def refresh(
         spark, tt_path, _dated(priced), ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"],
         shuffle=False,
     )
-    written.append(("token_transfers_usd", tt_path))
+    written.append(("token_transfers_usd", tt_path, _dated(priced).schema))
 
     # Prices: source rows modified after the table's newest modification time.
     ph_path = f"{warehouse}/prices_hourly"
     ph_target = inc.read_if_exists(spark, ph_path)
     mark = inc.watermark(ph_target)
     changed_prices = inc.changed_since(model.token_prices, mark, "modified_timestamp", strict=True, null_mark_selects_all=False)
-    inc.merge_into(spark, ph_path, prices_hourly(changed_prices, ctx), ["ez_prices_hourly_id"])
-    written.append(("prices_hourly", ph_path))
+    hourly = prices_hourly(changed_prices, ctx)
+    inc.merge_into(spark, ph_path, hourly, ["ez_prices_hourly_id"])
+    written.append(("prices_hourly", ph_path, hourly.schema))
 
     am_path = f"{warehouse}/asset_metadata"
     assets = asset_metadata(model.native_assets, ctx)
@@ -170,7 +175,7 @@ def refresh(
         inc.write_table(assets, am_path)
     else:
         inc.replace_table(spark, assets, am_path)
-    written.append(("asset_metadata", am_path))
+    written.append(("asset_metadata", am_path, assets.schema))
 
     # Labels: replace the rows of changed addresses, then drop every flagged address.
     dl_path = f"{warehouse}/dim_labels"
@@ -183,13 +188,13 @@ def refresh(
         merged = inc.delete_insert(dl_target, batch, ["address"])
         native = model.address_labels.filter(F.col("blockchain") == ctx.native_chain)
         inc.replace_table(spark, inc.apply_tombstones(merged, native, "address", "_is_deleted"), dl_path)
-    written.append(("dim_labels", dl_path))
+    written.append(("dim_labels", dl_path, labels.schema))
 
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
-        for name, path in written
+        for name, path, schema in written
     ]
     out = parts[0]
     for p in parts[1:]:
