@@ -359,6 +359,12 @@ def compare_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Every declared check on every table's recent rows; one row per check with its failures."""
+    from ledgerlake.context import work_dir
     from ledgerlake.plans.checks import declared_checks
 
-    return q.quality_report(declared_checks(_model(spark, data_dir, ctx)), ctx.as_of)
+    # Every checked table derives from the events: parse the feed once and cut
+    # the lineage with a reliable checkpoint in the shared work folder.
+    work_dir(spark)
+    base = _model(spark, data_dir, ctx)
+    m = LedgerModel(spark, data_dir, ctx, raw=base.raw, events=base.events.checkpoint())
+    return q.quality_report(declared_checks(m), ctx.as_of)

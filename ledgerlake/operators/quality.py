@@ -183,6 +183,23 @@ def run_check(df: DataFrame, check: Check, as_of: dt.datetime) -> DataFrame:
 DEFAULT_WINDOW_HOURS = 36
 
 
+def _row_violation(check: Check) -> Column | None:
+    """The per-row violation predicate of a row-level check, or None for grouped checks."""
+    c, a = check.column, check.args
+    if check.kind == "not_null":
+        return F.col(c).isNull()
+    if check.kind == "accepted_values":
+        return F.col(c).isNotNull() & ~F.col(c).isin(list(a["values"]))
+    if check.kind == "accepted_range":
+        bad = F.lit(False)
+        if a.get("lo") is not None:
+            bad = bad | (F.col(c) < F.lit(a["lo"]))
+        if a.get("hi") is not None:
+            bad = bad | (F.col(c) > F.lit(a["hi"]))
+        return bad
+    return None
+
+
 def quality_report(
     tables: dict[str, tuple[DataFrame, list[Check]]],
     as_of: dt.datetime,
@@ -192,22 +209,46 @@ def quality_report(
     """Apply every declared check to each table's recent rows; one row per check with its failure count.
 
     Recent rows have ``date(time_col) > as_of - window_hours``; a check with its
-    own ``where``, and table-level checks (recency), see the whole table.
-    Returns ``table, check, column, failures, passed``.
+    own ``where``, and table-level checks (recency, sequence), see the whole
+    table. All row-level checks and the freshness check of a table run as one
+    conditional aggregation (one scan); key and sequence checks group
+    separately. Returns ``table, check, column, failures, passed``.
     """
     cutoff = F.lit((as_of - dt.timedelta(hours=window_hours)).date())
     parts = []
     for name, (df, checks) in tables.items():
-        recent = df.filter(F.to_date(F.col(time_col)) > cutoff) if time_col in df.columns else df
-        for chk in checks:
-            scope = df if (chk.where is not None or chk.kind in ("recency", "sequential")) else recent
+        recent = (F.to_date(F.col(time_col)) > cutoff) if time_col in df.columns else F.lit(True)
+        aggs, labels = [], []
+        for i, chk in enumerate(checks):
             col_name = chk.column if isinstance(chk.column, str) else ",".join(chk.column)
-            parts.append(
-                run_check(scope, chk, as_of).agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(name).alias("table"), F.lit(chk.kind).alias("check"), F.lit(col_name).alias("column"),
-                    "failures",
+            bad = _row_violation(chk)
+            if bad is not None:
+                scope = F.expr(chk.where) if isinstance(chk.where, str) else (chk.where if chk.where is not None else recent)
+                aggs.append(F.count(F.when(scope & bad, F.lit(1))).alias(f"c{i}"))
+                labels.append((i, chk.kind, col_name))
+            elif chk.kind == "recency":
+                limit = ts_lit(as_of - dt.timedelta(hours=chk.args["hours"]))
+                newest = F.max(F.col(chk.column))
+                aggs.append(F.when(newest.isNull() | (newest < limit), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(f"c{i}"))
+                labels.append((i, chk.kind, col_name))
+            else:
+                scope_df = df if (chk.where is not None or chk.kind == "sequential") else df.filter(recent)
+                parts.append(
+                    run_check(scope_df, chk, as_of).agg(F.count(F.lit(1)).alias("failures")).select(
+                        F.lit(name).alias("table"), F.lit(chk.kind).alias("check"), F.lit(col_name).alias("column"),
+                        "failures",
+                    )
                 )
-            )
+        if aggs:
+            one = df.agg(*aggs)
+            stacked = F.explode(F.array(*[
+                F.struct(F.lit(kind).alias("check"), F.lit(col).alias("column"), F.col(f"c{i}").cast("bigint").alias("failures"))
+                for i, kind, col in labels
+            ])).alias("r")
+            parts.append(one.select(stacked).select(
+                F.lit(name).alias("table"), F.col("r.check").alias("check"), F.col("r.column").alias("column"),
+                F.col("r.failures").alias("failures"),
+            ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
