@@ -179,7 +179,8 @@ def append_new_columns(target: DataFrame, batch: DataFrame, keys: list[str]) ->
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        # Files written before a schema change lack the new columns; merge them.
+        return spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
             return None
@@ -194,6 +195,7 @@ def write_table(
     mode: str = "overwrite",
     dynamic: bool = False,
     shuffle: bool = True,
+    bloom_columns: tuple[str, ...] = (),
 ) -> None:
     """Write a table laid out by a date column and sorted within files.
 
@@ -210,6 +212,9 @@ def write_table(
         out = out.sortWithinPartitions(*order)
     # Explicit per write: a whole-table rewrite must not keep stale partitions.
     w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    # Bloom filters serve point lookups on high-cardinality keys (ids, addresses).
+    for c in bloom_columns:
+        w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)

@@ -32,3 +32,18 @@ def files_with_load_time(pages: DataFrame, registry: DataFrame, since: dt.dateti
     left = pages.select("page_id", "file_name").withColumn("partition_key", date_partition(F.col("file_name")))
     joined = left.join(dimension(reg), ["file_name", "partition_key"], "inner")
     return joined.select("page_id", "file_name", "partition_key", "_inserted_timestamp")
+
+
+def registry_from_files(landed: DataFrame) -> DataFrame:
+    """A file registry straight from the landed files: name and modification time of each file.
+
+    ``landed`` is any DataFrame read from the landed files (for example
+    ``spark.read.text("feed/")``); Spark's hidden ``_metadata`` column gives
+    each row's source file, so no separate listing job is needed.
+    """
+    meta = landed.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_inserted_timestamp"),
+        F.col("_metadata.file_size").alias("file_size"),
+    ).distinct()
+    return meta.withColumn("file_name", F.regexp_extract(F.col("file_path"), r"(feed/.*)$", 1))
