@@ -15,7 +15,7 @@ from ledgerlake.plans.valued import DIRECTIONS
 
 LEDGER_FRESHNESS_HOURS = 24
 GOVERNANCE_FRESHNESS_HOURS = 48
-REFERENCE_FRESHNESS_HOURS = 72
+DIMENSION_FRESHNESS_HOURS = 72
 
 
 def _event_table(hours: int, id_col: str, extra: list[Check] | None = None) -> list[Check]:
@@ -30,7 +30,7 @@ def _event_table(hours: int, id_col: str, extra: list[Check] | None = None) -> l
 
 def declared_checks(m: LedgerModel) -> dict[str, tuple[DataFrame, list[Check]]]:
     """Table name -> (table, checks)."""
-    L, G, R = LEDGER_FRESHNESS_HOURS, GOVERNANCE_FRESHNESS_HOURS, REFERENCE_FRESHNESS_HOURS
+    L, G, R = LEDGER_FRESHNESS_HOURS, GOVERNANCE_FRESHNESS_HOURS, DIMENSION_FRESHNESS_HOURS
     return {
         "fact_updates": (m.fact_updates, [Check("not_null", "update_id"), Check("unique_combination", ("update_id", "migration_id"))]),
         "fact_events": (m.fact_events, _event_table(L, "fact_event_id")),
