@@ -199,15 +199,18 @@ def write_table(
 ) -> None:
     """Write a table laid out by a date column and sorted within files.
 
-    Range partitioning on ``(partition_col, *sort_by)`` spreads a busy day over
-    several tasks instead of sending a whole day to one, and sorted files give
+    The ``rebalance`` hint shuffles rows by date, and adaptive execution then
+    splits a busy day over several tasks and merges small ones, so files come
+    out near the advisory size without a sampling pass. Sorted files give
     tight min/max statistics for key lookups and watermark scans. Pass
     ``shuffle=False`` when the input already comes from a table laid out by
     the same date (a narrow projection of it): each task then writes the
     dates it read, with no exchange.
     """
     order = ([partition_col] if partition_col else []) + list(sort_by or [])
-    out = df.repartitionByRange(*order) if (order and shuffle) else df
+    out = df
+    if shuffle and order:
+        out = df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
     if order:
         out = out.sortWithinPartitions(*order)
     # Explicit per write: a whole-table rewrite must not keep stale partitions.

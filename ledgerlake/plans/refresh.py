@@ -12,6 +12,7 @@ and merged within the batch's date range, rewriting only those partitions.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,16 +119,77 @@ def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: st
         inc.merge_into(spark, path, batch, list(spec.keys), sort_by=list(spec.sort_by), check_keys=True, shuffle=False)
 
 
+def _refresh_gold(spark: SparkSession, spec: TableSpec, source: DataFrame, path: str):
+    target = inc.read_if_exists(spark, path)
+    batch = inc.changed_since(source, inc.watermark(target), "modified_timestamp", spec.lookback)
+    _merge_spec(spark, spec, batch, path)
+    return spec.name, path, (_dated(batch) if spec.dated else batch).schema
+
+
+def _refresh_prices(spark: SparkSession, model: LedgerModel, path: str, ctx: RunContext):
+    """Prices: source rows modified after the table's newest modification time, merged by id."""
+    mark = inc.watermark(inc.read_if_exists(spark, path))
+    changed = inc.changed_since(model.token_prices, mark, "modified_timestamp", strict=True, null_mark_selects_all=False)
+    hourly = prices_hourly(changed, ctx)
+    inc.merge_into(spark, path, hourly, ["ez_prices_hourly_id"])
+    return "prices_hourly", path, hourly.schema
+
+
+def _refresh_assets(spark: SparkSession, model: LedgerModel, path: str, ctx: RunContext):
+    """Assets: a small table, rewritten whole."""
+    assets = asset_metadata(model.native_assets, ctx)
+    if inc.read_if_exists(spark, path) is None:
+        inc.write_table(assets, path)
+    else:
+        inc.replace_table(spark, assets, path)
+    return "asset_metadata", path, assets.schema
+
+
+def _refresh_labels(spark: SparkSession, model: LedgerModel, path: str, ctx: RunContext):
+    """Labels: replace the rows of changed addresses, then drop every flagged address."""
+    target = inc.read_if_exists(spark, path)
+    labels = dim_labels(model.address_labels, ctx)
+    if target is None:
+        inc.write_table(labels, path)
+    else:
+        batch = inc.changed_since(labels, inc.watermark(target), "modified_timestamp")
+        merged = inc.delete_insert(target, batch, ["address"])
+        native = model.address_labels.filter(F.col("blockchain") == ctx.native_chain)
+        inc.replace_table(spark, inc.apply_tombstones(merged, native, "address", "_is_deleted"), path)
+    return "dim_labels", path, labels.schema
+
+
+def _refresh_priced(spark: SparkSession, model: LedgerModel, warehouse: str, ctx: RunContext):
+    """Priced transfers: re-price the stored transfers modified in the last six hours."""
+    path = f"{warehouse}/token_transfers_usd"
+    transfers = _undated(spark.read.schema(_dated(model.fact_transfers).schema).parquet(f"{warehouse}/fact_transfers"))
+    recent = inc.changed_since(transfers, inc.watermark(inc.read_if_exists(spark, path)), "modified_timestamp", REPRICE_LOOKBACK)
+    priced = _dated(token_transfers_usd(recent, model.prices_hourly, ctx))
+    inc.merge_into_range(
+        spark, path, priced, ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"], shuffle=False
+    )
+    return "token_transfers_usd", path, priced.schema
+
+
+# Independent tables built at the same time, as concurrent Spark jobs on one
+# session; each still runs distributed, this only overlaps their scheduling.
+DEFAULT_PARALLEL_TABLES = 8
+
+
 def refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse: str,
     ctx: RunContext = DEFAULT_CONTEXT,
+    parallel_tables: int = DEFAULT_PARALLEL_TABLES,
 ) -> DataFrame:
     """Build or update every silver and gold table under ``warehouse``; returns ``table, path, rows``.
 
     The first run over an empty warehouse is a full build; later runs merge
-    only what changed since each table's watermark.
+    only what changed since each table's watermark. Silver runs first; the
+    gold tables and dimensions, which depend only on stored silver tables and
+    the inputs, are then refreshed ``parallel_tables`` at a time; priced
+    transfers follow the stored transfers.
     """
     src = LedgerSources(spark, data_dir)
     ups, evs = refresh_silver(spark, src.ledger_updates, warehouse, ctx)
@@ -137,58 +199,17 @@ def refresh(
         ("silver_events", f"{warehouse}/silver_events", evs.schema),
     ]
 
+    tasks = []
     for spec in CATALOG:
-        path = f"{warehouse}/{spec.name}"
-        target = inc.read_if_exists(spark, path)
-        if spec.name == "fact_updates":
-            source = fact_updates(ups)
-        else:
-            source = getattr(model, spec.name)
-        batch = inc.changed_since(source, inc.watermark(target), "modified_timestamp", spec.lookback)
-        _merge_spec(spark, spec, batch, path)
-        written.append((spec.name, path, (_dated(batch) if spec.dated else batch).schema))
-
-    # Priced transfers: re-price transfers modified in the last six hours.
-    tt_path = f"{warehouse}/token_transfers_usd"
-    transfers = _undated(spark.read.schema(_dated(model.fact_transfers).schema).parquet(f"{warehouse}/fact_transfers"))
-    tt_target = inc.read_if_exists(spark, tt_path)
-    recent = inc.changed_since(transfers, inc.watermark(tt_target), "modified_timestamp", REPRICE_LOOKBACK)
-    priced = token_transfers_usd(recent, model.prices_hourly, ctx)
-    inc.merge_into_range(
-        spark, tt_path, _dated(priced), ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"],
-        shuffle=False,
-    )
-    written.append(("token_transfers_usd", tt_path, _dated(priced).schema))
-
-    # Prices: source rows modified after the table's newest modification time.
-    ph_path = f"{warehouse}/prices_hourly"
-    ph_target = inc.read_if_exists(spark, ph_path)
-    mark = inc.watermark(ph_target)
-    changed_prices = inc.changed_since(model.token_prices, mark, "modified_timestamp", strict=True, null_mark_selects_all=False)
-    hourly = prices_hourly(changed_prices, ctx)
-    inc.merge_into(spark, ph_path, hourly, ["ez_prices_hourly_id"])
-    written.append(("prices_hourly", ph_path, hourly.schema))
-
-    am_path = f"{warehouse}/asset_metadata"
-    assets = asset_metadata(model.native_assets, ctx)
-    if inc.read_if_exists(spark, am_path) is None:
-        inc.write_table(assets, am_path)
-    else:
-        inc.replace_table(spark, assets, am_path)
-    written.append(("asset_metadata", am_path, assets.schema))
-
-    # Labels: replace the rows of changed addresses, then drop every flagged address.
-    dl_path = f"{warehouse}/dim_labels"
-    dl_target = inc.read_if_exists(spark, dl_path)
-    labels = dim_labels(model.address_labels, ctx)
-    if dl_target is None:
-        inc.write_table(labels, dl_path)
-    else:
-        batch = inc.changed_since(labels, inc.watermark(dl_target), "modified_timestamp")
-        merged = inc.delete_insert(dl_target, batch, ["address"])
-        native = model.address_labels.filter(F.col("blockchain") == ctx.native_chain)
-        inc.replace_table(spark, inc.apply_tombstones(merged, native, "address", "_is_deleted"), dl_path)
-    written.append(("dim_labels", dl_path, labels.schema))
+        source = fact_updates(ups) if spec.name == "fact_updates" else getattr(model, spec.name)
+        tasks.append((_refresh_gold, (spark, spec, source, f"{warehouse}/{spec.name}")))
+    tasks.append((_refresh_prices, (spark, model, f"{warehouse}/prices_hourly", ctx)))
+    tasks.append((_refresh_assets, (spark, model, f"{warehouse}/asset_metadata", ctx)))
+    tasks.append((_refresh_labels, (spark, model, f"{warehouse}/dim_labels", ctx)))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        futures = [pool.submit(fn, *args) for fn, args in tasks]
+        written += [f.result() for f in futures]
+    written.append(_refresh_priced(spark, model, warehouse, ctx))
 
     parts = [
         spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
