@@ -123,6 +123,8 @@ app_rewards_by_provider_round = _report(reports.app_rewards_by_provider_round, "
 expired_app_rewards_daily = _report(reports.expired_app_rewards_daily, "fact_app_rewards")
 lock_expiry_schedule = _report(reports.lock_expiry_schedule, "amulet_lock_lifecycle")
 lock_status_summary = _report(reports.lock_status_summary, "amulet_lock_lifecycle")
+unlocks_daily = _report(reports.unlocks_daily, "fact_amulet_unlocks")
+locked_amount_by_holder = _report(reports.locked_amount_by_holder, "amulet_lock_lifecycle")
 validator_liveness_daily = _report(reports.validator_liveness_daily, "validator_activity")
 onboarding_funnel_monthly = _report(
     reports.onboarding_funnel_monthly,

@@ -285,6 +285,31 @@ def lock_status_summary(lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def unlocks_daily(unlocks: DataFrame) -> DataFrame:
+    """Lock releases per day and action: releases, distinct locks, amount returned, releases without an amulet."""
+    return unlocks.groupBy(day_of().alias("day"), "unlock_action").agg(
+        F.count(F.lit(1)).alias("n_unlocks"),
+        F.countDistinct("locked_amulet_contract_id").alias("n_locks"),
+        dec_sum("unlocked_amount").alias("unlocked_amount"),
+        _count_if(F.col("created_amulet_contract_id").isNull()).cast("bigint").alias("n_without_amulet"),
+    )
+
+
+def locked_amount_by_holder(lifecycle: DataFrame) -> DataFrame:
+    """Amulet still locked per lock holder (status ``locked``), with the next expiry.
+
+    A lock with several holders counts once for each distinct holder.
+    """
+    held = lifecycle.filter(F.col("lock_status") == "locked").select(
+        F.explode(F.array_distinct("lock_holders")).alias("holder"), "locked_amount", "lock_expires_at"
+    )
+    return held.groupBy("holder").agg(
+        F.count(F.lit(1)).alias("n_locks"),
+        dec_sum("locked_amount").alias("locked_amount"),
+        F.min("lock_expires_at").alias("next_expiry"),
+    )
+
+
 # ------------------------------------------------------------ governance
 
 def validator_liveness_daily(activity: DataFrame) -> DataFrame:
