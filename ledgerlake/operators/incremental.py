@@ -140,6 +140,25 @@ def upsert_in_range(
     return merged, outside.unionByName(merged, allowMissingColumns=True)
 
 
+def delete_insert_in_range(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: list[str],
+    date_col: str,
+) -> DataFrame:
+    """Delete-and-insert limited to the batch's date range; returns the rows of that range afterwards.
+
+    For tables whose key repeats by design (one row per joined child): every
+    target row in the range holding a batch key is replaced by all batch rows
+    of that key.
+    """
+    lo, hi = date_range(batch, date_col)
+    if lo is None:
+        return batch.limit(0)
+    inside = target.filter(in_range(F.col(date_col), lo, hi))
+    return delete_insert(inside, batch, keys)
+
+
 def delete_insert(
     target: DataFrame,
     batch: DataFrame,
@@ -266,6 +285,24 @@ def merge_into(
     return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by, shuffle=shuffle)
 
 
+def replace_keys_in_range(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    keys: list[str],
+    partition_col: str,
+    sort_by: list[str] | None = None,
+    shuffle: bool = True,
+) -> DataFrame:
+    """Date-bounded delete-and-insert that rewrites only the partitions in the batch's date range."""
+    target = read_if_exists(spark, path)
+    if target is None:
+        write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
+        return spark.read.schema(batch.schema).parquet(path)
+    merged = delete_insert_in_range(target, batch, keys, partition_col)
+    return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)
+
+
 def merge_into_range(
     spark: SparkSession,
     path: str,

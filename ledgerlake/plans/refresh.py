@@ -44,6 +44,9 @@ class TableSpec:
     lookback: dt.timedelta = dt.timedelta(0)
     sort_by: tuple[str, ...] = ()
     keep_latest_per_key: bool = False
+    # Keys that repeat by design (a row per joined child, a party listed twice)
+    # are replaced as a whole per event, not merged row by row.
+    replace_keys: bool = False
 
 
 # Gold tables built from silver events, in lineage order, with their merge keys.
@@ -52,9 +55,9 @@ CATALOG: tuple[TableSpec, ...] = (
     TableSpec("fact_events", ("migration_id", "event_id"), sort_by=("choice", "event_id")),
     TableSpec("fact_transfers", ("migration_id", "event_id", "output_index"), sort_by=("sender",)),
     TableSpec("fact_transfer_summary", ("migration_id", "event_id")),
-    TableSpec("fact_balance_changes", ("migration_id", "event_id", "party")),
+    TableSpec("fact_balance_changes", ("migration_id", "event_id"), replace_keys=True),
     TableSpec("fact_amulet_locks", ("migration_id", "event_id")),
-    TableSpec("fact_amulet_unlocks", ("migration_id", "event_id", "created_amulet_contract_id")),
+    TableSpec("fact_amulet_unlocks", ("migration_id", "event_id"), replace_keys=True),
     TableSpec("fact_app_reward_coupons", ("migration_id", "event_id")),
     TableSpec("fact_app_rewards", ("migration_id", "event_id")),
     TableSpec("fact_round_opens", ("round_number",), dated=False, keep_latest_per_key=True),
@@ -67,10 +70,11 @@ CATALOG: tuple[TableSpec, ...] = (
     TableSpec("fact_validator_rewards", ("migration_id", "event_id")),
     TableSpec("vote_requests", ("migration_id", "event_id")),
     TableSpec("vote_results", ("migration_id", "event_id")),
+    TableSpec("votes_cast", ("migration_id", "event_id"), replace_keys=True),
 )
 
 # Tables that stay lazy views over the stored ones (cheap joins; they span batches).
-VIEWS = ("amulet_lock_lifecycle", "cex_flows", "validator_onboarding_lifecycle", "votes_cast")
+VIEWS = ("amulet_lock_lifecycle", "cex_flows", "validator_onboarding_lifecycle")
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -108,20 +112,28 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: Run
 
 def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: str) -> None:
     if spec.keep_latest_per_key:
-        target = inc.read_if_exists(spark, path)
-        if target is not None:
-            batch = latest_per_key(batch, list(spec.keys), [F.col("effective_at").desc(), F.col("event_id").desc()])
+        # The stored table holds one row per key from the first build on, so
+        # later merges by that key stay well defined.
+        batch = latest_per_key(batch, list(spec.keys), [F.col("effective_at").desc(), F.col("event_id").desc()])
     # Gold tables are narrow projections of the date-laid-out silver table, so
     # their first build keeps that layout without another exchange.
-    if spec.dated:
+    if spec.replace_keys:
+        inc.replace_keys_in_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by), shuffle=False)
+    elif spec.dated:
         inc.merge_into_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by), shuffle=False)
     else:
         inc.merge_into(spark, path, batch, list(spec.keys), sort_by=list(spec.sort_by), check_keys=True, shuffle=False)
 
 
-def _refresh_gold(spark: SparkSession, spec: TableSpec, source: DataFrame, path: str):
+def _refresh_gold(spark: SparkSession, spec: TableSpec, build, path: str):
+    """Rebuild one gold table from the silver rows modified since the table's watermark, then merge.
+
+    ``build`` maps a DataFrame of changed silver rows to the gold batch. All
+    events of an update share one modification time, so joins within an
+    update always see the whole update.
+    """
     target = inc.read_if_exists(spark, path)
-    batch = inc.changed_since(source, inc.watermark(target), "modified_timestamp", spec.lookback)
+    batch = build(inc.watermark(target))
     _merge_spec(spark, spec, batch, path)
     return spec.name, path, (_dated(batch) if spec.dated else batch).schema
 
@@ -182,6 +194,7 @@ def refresh(
     warehouse: str,
     ctx: RunContext = DEFAULT_CONTEXT,
     parallel_tables: int = DEFAULT_PARALLEL_TABLES,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Build or update every silver and gold table under ``warehouse``; returns ``table, path, rows``.
 
@@ -189,20 +202,30 @@ def refresh(
     only what changed since each table's watermark. Silver runs first; the
     gold tables and dimensions, which depend only on stored silver tables and
     the inputs, are then refreshed ``parallel_tables`` at a time; priced
-    transfers follow the stored transfers.
+    transfers follow the stored transfers. ``raw`` replaces the landed raw
+    update table (for example, only the rows loaded so far).
     """
     src = LedgerSources(spark, data_dir)
-    ups, evs = refresh_silver(spark, src.ledger_updates, warehouse, ctx)
+    ups, evs = refresh_silver(spark, raw if raw is not None else src.ledger_updates, warehouse, ctx)
     model = LedgerModel(spark, data_dir, ctx, events=evs)
     written: list[tuple[str, str, object]] = [
         ("silver_updates", f"{warehouse}/silver_updates", ups.schema),
         ("silver_events", f"{warehouse}/silver_events", evs.schema),
     ]
 
+    def builder(spec: TableSpec):
+        def build(mark):
+            if spec.name == "fact_updates":
+                changed = inc.changed_since(ups, mark, "modified_timestamp", spec.lookback)
+                return fact_updates(changed)
+            changed = inc.changed_since(evs, mark, "modified_timestamp", spec.lookback)
+            return getattr(LedgerModel(spark, data_dir, ctx, events=changed), spec.name)
+
+        return build
+
     tasks = []
     for spec in CATALOG:
-        source = fact_updates(ups) if spec.name == "fact_updates" else getattr(model, spec.name)
-        tasks.append((_refresh_gold, (spark, spec, source, f"{warehouse}/{spec.name}")))
+        tasks.append((_refresh_gold, (spark, spec, builder(spec), f"{warehouse}/{spec.name}")))
     tasks.append((_refresh_prices, (spark, model, f"{warehouse}/prices_hourly", ctx)))
     tasks.append((_refresh_assets, (spark, model, f"{warehouse}/asset_metadata", ctx)))
     tasks.append((_refresh_labels, (spark, model, f"{warehouse}/dim_labels", ctx)))

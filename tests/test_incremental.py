@@ -81,3 +81,14 @@ def test_changed_since_variants(spark):
     assert [r.k for r in inc.changed_since(src, T1, "m", strict=True).collect()] == []
     assert inc.changed_since(src, None, "m").count() == 3
     assert inc.watermark(src.limit(0), "m") is None
+
+
+def test_replace_keys_in_range_swaps_all_rows_of_a_key(spark):
+    d1, d2 = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
+    path = fresh_path(spark, "repeat")
+    target = spark.createDataFrame([(1, d1, "a", T1, T1), (1, d1, "b", T1, T1), (2, d1, "c", T1, T1), (3, d2, "d", T1, T1)], SCHEMA)
+    inc.write_table(target, path, "d")
+    batch = spark.createDataFrame([(1, d1, "x", T2, T2)], SCHEMA)
+    inc.replace_keys_in_range(spark, path, batch, ["k"], "d")
+    got = rows(spark.read.parquet(path).select("k", "d", "v", "inserted_timestamp", "modified_timestamp"))
+    assert got == [(1, d1, "x", T2, T2), (2, d1, "c", T1, T1), (3, d2, "d", T1, T1)]
