@@ -1,11 +1,12 @@
 """Incremental maintenance of Parquet tables: watermarks, merges and layout.
 
 Parquet has no ``MERGE``. A merge is computed as a DataFrame (one full outer
-join on the key, so each side is shuffled once), staged to a new location and
-then written over the target: whole-table for small tables, only the touched
-date partitions (dynamic partition overwrite) for date-laid-out ones. Staging
-first means the target is never overwritten while it is being read, and a
-retried write produces the same files.
+join on the key, so each side is shuffled once), materialised with a reliable
+checkpoint in the shared checkpoint folder, and then written over the target:
+whole-table for small tables, only the touched date partitions (dynamic
+partition overwrite) for date-laid-out ones. The checkpoint means the target
+is never overwritten while it is being read, and a retried write produces the
+same rows.
 """
 
 from __future__ import annotations
@@ -195,11 +196,15 @@ def append_new_columns(target: DataFrame, batch: DataFrame, keys: list[str]) ->
 
 # -------------------------------------------------------------------- writes
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    ``merge_schema`` reconciles files written before a schema change (it reads
+    every file footer, so it is off unless a table has evolved).
+    """
     try:
-        # Files written before a schema change lack the new columns; merge them.
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
             return None
@@ -251,16 +256,19 @@ def replace_table(
     partitions_only: bool = False,
     shuffle: bool = True,
 ) -> DataFrame:
-    """Stage ``df`` next to ``path``, then write it over ``path``; returns the new table.
+    """Write ``df`` over ``path``, which ``df`` may itself read; returns the new table.
 
-    ``df`` may read ``path`` itself. With ``partitions_only`` only the date
-    partitions present in ``df`` are replaced (dynamic partition overwrite).
-    The staged copy is already laid out, so the second write is a plain copy.
+    The result is first materialised with a reliable ``checkpoint()`` in the
+    session's shared checkpoint folder, which cuts its lineage to the old
+    files before they are overwritten (and survives the loss of an executor).
+    With ``partitions_only`` only the date partitions present in ``df`` are
+    replaced (dynamic partition overwrite).
     """
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    write_table(df, staging, partition_col, sort_by, shuffle=shuffle)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=False)
+    from ledgerlake.context import work_dir
+
+    work_dir(spark)
+    staged = df.checkpoint(eager=True)
+    write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=True)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -274,9 +282,10 @@ def merge_into(
     sort_by: list[str] | None = None,
     check_keys: bool = True,
     shuffle: bool = True,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the table at ``path`` (created by the first call)."""
-    target = read_if_exists(spark, path)
+    target = target if target is not None else read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
@@ -293,9 +302,10 @@ def replace_keys_in_range(
     partition_col: str,
     sort_by: list[str] | None = None,
     shuffle: bool = True,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Date-bounded delete-and-insert that rewrites only the partitions in the batch's date range."""
-    target = read_if_exists(spark, path)
+    target = target if target is not None else read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
@@ -312,9 +322,10 @@ def merge_into_range(
     preserve: tuple[str, ...] = ("inserted_timestamp",),
     sort_by: list[str] | None = None,
     shuffle: bool = True,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Date-bounded upsert that rewrites only the partitions in the batch's date range."""
-    target = read_if_exists(spark, path)
+    target = target if target is not None else read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)

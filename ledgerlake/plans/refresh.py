@@ -110,19 +110,20 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: Run
     return _undated(spark.read.schema(ups.schema).parquet(up_path)), _undated(spark.read.schema(evs.schema).parquet(ev_path))
 
 
-def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: str) -> None:
+def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: str, target: DataFrame | None = None) -> None:
     if spec.keep_latest_per_key:
         # The stored table holds one row per key from the first build on, so
         # later merges by that key stay well defined.
         batch = latest_per_key(batch, list(spec.keys), [F.col("effective_at").desc(), F.col("event_id").desc()])
     # Gold tables are narrow projections of the date-laid-out silver table, so
     # their first build keeps that layout without another exchange.
+    keys, sort_by = list(spec.keys), list(spec.sort_by)
     if spec.replace_keys:
-        inc.replace_keys_in_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by), shuffle=False)
+        inc.replace_keys_in_range(spark, path, _dated(batch), keys, DATE_COL, sort_by=sort_by, shuffle=False, target=target)
     elif spec.dated:
-        inc.merge_into_range(spark, path, _dated(batch), list(spec.keys), DATE_COL, sort_by=list(spec.sort_by), shuffle=False)
+        inc.merge_into_range(spark, path, _dated(batch), keys, DATE_COL, sort_by=sort_by, shuffle=False, target=target)
     else:
-        inc.merge_into(spark, path, batch, list(spec.keys), sort_by=list(spec.sort_by), check_keys=True, shuffle=False)
+        inc.merge_into(spark, path, batch, keys, sort_by=sort_by, check_keys=True, shuffle=False, target=target)
 
 
 def _refresh_gold(spark: SparkSession, spec: TableSpec, build, path: str):
@@ -134,7 +135,7 @@ def _refresh_gold(spark: SparkSession, spec: TableSpec, build, path: str):
     """
     target = inc.read_if_exists(spark, path)
     batch = build(inc.watermark(target))
-    _merge_spec(spark, spec, batch, path)
+    _merge_spec(spark, spec, batch, path, target)
     return spec.name, path, (_dated(batch) if spec.dated else batch).schema
 
 
