@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,24 @@ def date_partition(file_name: Column) -> Column:
     return F.to_date(F.regexp_extract(file_name, r"date=(\d{4}-\d{2}-\d{2})", 1))
 
 
-def files_with_load_time(pages: DataFrame, registry: DataFrame, since: dt.datetime | None = None) -> DataFrame:
-    """Pages joined to their registry entries on file name and date partition (inner).
+def files_with_load_time(
+    pages: DataFrame,
+    registry: DataFrame,
+    since: dt.datetime | None = None,
+    partition_expr: Callable[[Column], Column] = date_partition,
+) -> DataFrame:
+    """Pages joined to their registry entries on file name and partition key (inner).
 
-    A file registered twice gives two rows; an unregistered page gives none.
-    With ``since``, only registrations in the three days before it are used.
+    ``partition_expr`` derives the partition key from a file name (by default
+    the ``date=`` folder). A file registered twice gives two rows; an
+    unregistered page gives none. With ``since`` (the incremental form), only
+    registrations in the three days before it are used.
     """
     reg = registry.select("file_name", "_inserted_timestamp")
     if since is not None:
         reg = reg.filter(F.col("_inserted_timestamp") >= ts_lit(since - REGISTRY_LOOKBACK))
-    reg = reg.withColumn("partition_key", date_partition(F.col("file_name")))
-    left = pages.select("page_id", "file_name").withColumn("partition_key", date_partition(F.col("file_name")))
+    reg = reg.withColumn("partition_key", partition_expr(F.col("file_name")))
+    left = pages.select("page_id", "file_name").withColumn("partition_key", partition_expr(F.col("file_name")))
     joined = left.join(dimension(reg), ["file_name", "partition_key"], "inner")
     return joined.select("page_id", "file_name", "partition_key", "_inserted_timestamp")
 

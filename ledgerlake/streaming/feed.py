@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext, fresh_path
+from ledgerlake.functions.joins import dimension
 from ledgerlake.operators import incremental as inc
 from ledgerlake.operators.silver import explode_events, latest_per_key
 from ledgerlake.plans.dimensions import dim_labels, prices_hourly
@@ -75,7 +76,10 @@ def merge_by_update(spark: SparkSession, path: str, rows: DataFrame, copies: Dat
     if target is None:
         inc.write_table(rows, path, DATE_COL)
         return
-    stored = target.select(*KEY, "_page_fetched_at", "_page_id", DATE_COL).distinct()
+    # Only stored rows of the batch's updates matter; the batch is bounded by
+    # the files taken per trigger, so its keys are broadcast (size-checked).
+    batch_keys = dimension(copies.select(*KEY).distinct())
+    stored = target.join(batch_keys, KEY, "left_semi").select(*KEY, "_page_fetched_at", "_page_id", DATE_COL).distinct()
     c = copies.select(*KEY, F.col("_page_fetched_at").alias("c_at"), F.col("_page_id").alias("c_id"))
     j = c.join(stored.select(*KEY, "_page_fetched_at", "_page_id").distinct(), KEY, "left")
     applied = j.filter(F.col("_page_id").isNull() | (F.struct("c_at", "c_id") >= _rank())).select(*KEY).distinct()

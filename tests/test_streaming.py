@@ -34,10 +34,7 @@ def amulet(cid):
     return created(cid, "Splice.Amulet:Amulet", {"owner": "p::1"})
 
 
-def test_stream_restarts_and_newest_page_wins():
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+def test_stream_restarts_and_newest_page_wins(spark):
     src = tempfile.mkdtemp(prefix="pages-")
     work = tempfile.mkdtemp(prefix="stream-")
     v1 = update("u1", {0: transfer("p::1", [{"amount": "1"}]), 1: amulet("a1"), 2: amulet("a2")}, effective_at=T)
