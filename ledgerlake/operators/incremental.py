@@ -12,7 +12,6 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -9,7 +9,7 @@ from ledgerlake.context import DEFAULT_CONTEXT, RunContext
 from ledgerlake.functions.exact import sub
 from ledgerlake.functions.variant import quoted
 from ledgerlake.plans.common import (
-    ARR, DEC, ENV, EV, audit, ca, cr, created, created_fields, er, ev, exercised, key_of, raw, tx_meta,
+    ARR, DEC, ENV, EV, audit, ca, cr, created, created_fields, er, ev, exercised, key_of, raw,
 )
 from ledgerlake.plans.ledger import TRANSFER
 
@@ -80,6 +80,3 @@ def fact_validator_rewards(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT)
         raw("exercise_result.meta.values").alias("all_meta_values"),
         raw("exercise_result.summary").alias("transfer_summary"),
     )
-
-
-__all__ = ["fact_app_reward_coupons", "fact_app_rewards", "fact_validator_rewards", "tx_meta"]
