@@ -22,12 +22,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings that only take effect when the session starts: remove the reliable
+# checkpoints that merges write once their DataFrames are no longer referenced.
+STARTUP_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlake", **conf) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    for key, value in STARTUP_CONF.items():
+        builder = builder.config(key, value)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
