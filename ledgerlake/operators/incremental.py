@@ -124,6 +124,7 @@ def upsert_in_range(
     keys: list[str],
     date_col: str,
     preserve: tuple[str, ...] = ("inserted_timestamp",),
+    bounds: tuple | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge matching only target rows whose ``date_col`` lies in the batch's range.
 
@@ -131,7 +132,7 @@ def upsert_in_range(
     after the merge (to overwrite just those partitions) and the full result.
     A key present in the target only outside the range is inserted again.
     """
-    lo, hi = date_range(batch, date_col)
+    lo, hi = bounds if bounds is not None else date_range(batch, date_col)
     if lo is None:
         return batch.limit(0), target
     inside = target.filter(in_range(F.col(date_col), lo, hi))
@@ -288,6 +289,8 @@ def merge_into(
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
+    if not batch.limit(1).count():
+        return target
     if check_keys:
         assert_unique_keys(batch, keys)
     return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by, shuffle=shuffle)
@@ -308,6 +311,8 @@ def replace_keys_in_range(
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
+    if date_range(batch, partition_col)[0] is None:
+        return target
     merged = delete_insert_in_range(target, batch, keys, partition_col)
     return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)
 
@@ -328,5 +333,8 @@ def merge_into_range(
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
-    merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve)
+    lo, hi = date_range(batch, partition_col)
+    if lo is None:
+        return target
+    merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve, bounds=(lo, hi))
     return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)

@@ -92,3 +92,17 @@ def test_replace_keys_in_range_swaps_all_rows_of_a_key(spark):
     inc.replace_keys_in_range(spark, path, batch, ["k"], "d")
     got = rows(spark.read.parquet(path).select("k", "d", "v", "inserted_timestamp", "modified_timestamp"))
     assert got == [(1, d1, "x", T2, T2), (2, d1, "c", T1, T1), (3, d2, "d", T1, T1)]
+
+
+def test_empty_batch_leaves_table_untouched(spark):
+    day = dt.date(2025, 10, 1)
+    path = fresh_path(spark, "empty-batch")
+    target = spark.createDataFrame([(1, day, "a", T1, T1)], SCHEMA)
+    inc.write_table(target, path, "d")
+    empty = target.limit(0)
+    inc.merge_into_range(spark, path, empty, ["k"], "d")
+    inc.replace_keys_in_range(spark, path, empty, ["k"], "d")
+    assert rows(spark.read.parquet(path).select("k", "d", "v", "inserted_timestamp", "modified_timestamp")) == [(1, day, "a", T1, T1)]
+    flat = fresh_path(spark, "empty-batch-flat")
+    inc.merge_into(spark, flat, target, ["k"])
+    assert rows(inc.merge_into(spark, flat, empty, ["k"])) == [(1, day, "a", T1, T1)]
