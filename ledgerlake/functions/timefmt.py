@@ -16,9 +16,19 @@ def cursor_text(c) -> Column:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal (wall-clock UTC)."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal (wall-clock UTC).
+
+    Built from text so that neither the Python process's nor the session's
+    time zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_lit(value: dt.date) -> Column:
     return F.lit(value).cast("date")
+
+
+def hour_floor(c) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, independent of the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

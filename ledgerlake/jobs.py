@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext, fresh_path
+from ledgerlake.functions.timefmt import ts_lit
 from ledgerlake.model import LedgerModel
 from ledgerlake.operators import incremental as inc
 from ledgerlake.operators import quality as q
@@ -201,8 +202,8 @@ SECOND_RUN = dt.datetime(2025, 12, 2)
 
 def _split_runs(spark: SparkSession, data_dir: str):
     raw = LedgerSources(spark, data_dir).ledger_updates
-    before = raw.filter(F.col("inserted_timestamp") < F.lit(FIRST_RUN).cast("timestamp_ntz"))
-    since = raw.filter(F.col("inserted_timestamp") >= F.lit(FIRST_RUN).cast("timestamp_ntz"))
+    before = raw.filter(F.col("inserted_timestamp") < ts_lit(FIRST_RUN))
+    since = raw.filter(F.col("inserted_timestamp") >= ts_lit(FIRST_RUN))
     return raw, before, since
 
 
@@ -341,7 +342,7 @@ def check_recency(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_
 def check_sequential_rounds(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Issuing rounds that do not follow the previous one by one, ignoring the last four hours."""
     opens = _model(spark, data_dir, ctx).fact_round_opens
-    recent = F.col("effective_at") < F.lit(ctx.as_of - dt.timedelta(hours=4)).cast("timestamp_ntz")
+    recent = F.col("effective_at") < ts_lit(ctx.as_of - dt.timedelta(hours=4))
     return q.check_sequential(opens, "round_number", 1, where=recent)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.exact import dec_sum
 from ledgerlake.functions.joins import dimension
+from ledgerlake.functions.timefmt import hour_floor
 from ledgerlake.plans.common import CREATED, EXERCISED
 from ledgerlake.plans.governance import REQUEST_VOTE
 
@@ -79,7 +80,7 @@ def party_activity_summary(events: DataFrame) -> DataFrame:
 
 def update_throughput_hourly(updates: DataFrame) -> DataFrame:
     """Updates, events, empty updates and largest event tree per record-time hour."""
-    hour = F.date_trunc("hour", F.col("record_time")).cast("timestamp_ntz")
+    hour = hour_floor("record_time")
     return updates.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_updates"),
         F.sum("event_count").cast("bigint").alias("n_events"),
@@ -149,7 +150,7 @@ def cex_daily_flows(flows: DataFrame) -> DataFrame:
 
 def missing_price_hours(priced: DataFrame) -> DataFrame:
     """Hours with transfers but no native price."""
-    hour = F.date_trunc("hour", F.col("effective_at")).cast("timestamp_ntz")
+    hour = hour_floor("effective_at")
     return priced.filter(F.col("price").isNull()).groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_outputs"), dec_sum("amount").alias("total_amount")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext
 from ledgerlake.functions.joins import dimension
-from ledgerlake.functions.timefmt import ts_lit
+from ledgerlake.functions.timefmt import hour_floor, ts_lit
 
 EXCHANGE_LABEL_TYPE = "cex"
 DIRECTIONS = ("deposit", "withdrawal", "internal_transfer", "inter_exchange_transfer")
@@ -21,7 +21,7 @@ def token_transfers_usd(transfers: DataFrame, prices: DataFrame, ctx: RunContext
     transfer side is never shuffled for this join.
     """
     p = prices.select(F.col("hour").alias("_hour"), "price", "symbol", "decimals")
-    hour = F.date_trunc("hour", F.col("effective_at")).cast("timestamp_ntz")
+    hour = hour_floor("effective_at")
     j = transfers.withColumn("_t_hour", hour).join(dimension(p), F.col("_t_hour") == F.col("_hour"), "left")
     return j.select(
         "update_id", "migration_id", "record_time", "effective_at", "event_id", "event_index", "choice",
