@@ -36,11 +36,17 @@ STREAM_EVENT_COLUMNS = [
 ]
 
 
+# Columns of a landed page that the stream reads; other columns are ignored.
+PAGE_SCHEMA = "page_id bigint, fetched_at timestamp_ntz, file_name string, response string"
+
+
 def page_stream(spark: SparkSession, source_dir: str, name_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """New landed page files under ``source_dir`` (Parquet rows of ``page_id, fetched_at, response, ...``)."""
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(source_dir).schema
+    """New landed page files under ``source_dir`` (Parquet rows of ``page_id, fetched_at, response, ...``).
+
+    The schema is declared, so the stream can start before the first page lands.
+    """
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(PAGE_SCHEMA)
         .option("pathGlobFilter", name_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
@@ -132,8 +138,7 @@ def stream_refresh(
     run_stream(spark, page_stream(spark, source_dir, name_glob), handle, checkpoint)
     table = inc.read_if_exists(spark, events_path)
     if table is None:
-        pages = spark.read.option("pathGlobFilter", name_glob).parquet(source_dir).limit(0)
-        return explode_events(winning_copies(pages), ctx).select(*STREAM_EVENT_COLUMNS)
+        return events_of(winning_copies(spark.createDataFrame([], PAGE_SCHEMA)), ctx).select(*STREAM_EVENT_COLUMNS)
     return table.select(*STREAM_EVENT_COLUMNS)
 
 

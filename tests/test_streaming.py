@@ -57,3 +57,12 @@ def test_stream_restarts_and_newest_page_wins(spark):
     # Running again with nothing new changes nothing.
     third = stream_refresh(spark, src, events, ck)
     assert sorted((r.update_id, r.event_id, r.effective_at) for r in third.collect()) == got2
+
+
+def test_stream_starts_on_an_empty_folder(spark):
+    src = tempfile.mkdtemp(prefix="pages-empty-")
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    got = stream_refresh(spark, src, f"{work}/events", f"{work}/ck")
+    assert got.count() == 0
+    page_file(src, 1, T, [update("u1", {0: amulet("a1")}, effective_at=T)])
+    assert [r.event_id for r in stream_refresh(spark, src, f"{work}/events", f"{work}/ck").collect()] == ["u1:0"]
