@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from ledgerlake import RunContext
 from ledgerlake.model import LedgerModel
 from ledgerlake.operators.silver import silver_events, silver_updates
 from tests.ledger_rows import T0, created, exercised, raw_rows, transfer, update
@@ -117,7 +118,7 @@ def test_unlocks_join_created_amulet_and_lifecycle_statuses(spark):
         update("x3", {0: exercised("other", "Some_Choice", children=["x3:1"]), 1: unlock("L3", "A3")}),
         update("x4", {0: unlock("L4", "missing", "LockedAmulet_OwnerExpireLock")}, effective_at=dt.datetime(2025, 10, 5)),
     ]
-    m = LedgerModel(spark, raw=raw_rows(spark, docs), ctx=__import__("ledgerlake").RunContext(as_of=as_of))
+    m = LedgerModel(spark, raw=raw_rows(spark, docs), ctx=RunContext(as_of=as_of))
     un = {r.locked_amulet_contract_id: r for r in m.fact_amulet_unlocks.collect()}
     assert set(un) == {"L1", "L4"}
     assert un["L1"].created_amulet_contract_id == "A1" and un["L1"].unlocked_amount == Decimal("5")
