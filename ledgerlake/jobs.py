@@ -360,11 +360,19 @@ def compare_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.compare_subset(actual, expected, ["migration_id", "event_id", "num_outputs"])
 
 
-def quality_report(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Every declared check on every table's recent rows; one row per check with its failures."""
+def quality_report(
+    spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None
+) -> DataFrame:
+    """Every declared check on every table's recent rows; one row per check with its failures.
+
+    With ``warehouse`` the checks read the refreshed tables stored there.
+    """
     from ledgerlake.context import work_dir
     from ledgerlake.plans.checks import declared_checks
 
+    if warehouse is not None:
+        return q.quality_report(declared_checks(LedgerModel.from_warehouse(spark, warehouse, data_dir, ctx)), ctx.as_of)
+
     # Every checked table derives from the events: parse the feed once and cut
     # the lineage with a reliable checkpoint in the shared work folder.
     work_dir(spark)

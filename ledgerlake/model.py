@@ -36,6 +36,31 @@ class LedgerModel:
         self._raw = raw
         self._events = events
 
+    @classmethod
+    def from_warehouse(
+        cls, spark: SparkSession, warehouse: str, data_dir: str | None = None, ctx: RunContext = DEFAULT_CONTEXT
+    ) -> "LedgerModel":
+        """A model whose stored tables are read from a refreshed warehouse.
+
+        Every table the refresh wrote is read from its Parquet folder (filters
+        and column pruning reach those scans); views such as the lifecycles and
+        exchange flows are computed from the stored tables.
+        """
+        from ledgerlake.operators.incremental import read_if_exists
+
+        model = cls(spark, data_dir, ctx)
+        stored = ["silver_updates", "silver_events", "token_transfers_usd", "prices_hourly", "asset_metadata", "dim_labels"]
+        from ledgerlake.plans.refresh import CATALOG
+
+        stored += [spec.name for spec in CATALOG]
+        for name in stored:
+            table = read_if_exists(spark, f"{warehouse.rstrip('/')}/{name}")
+            if table is None:
+                continue
+            table = table.drop("effective_date")
+            model.__dict__["events" if name == "silver_events" else name] = table
+        return model
+
     # ------------------------------------------------------------ inputs
     @cached_property
     def raw(self) -> DataFrame:
