@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task. Price and
+# Largest dimension (in rows) that is shipped whole to every task: at a few
+# hundred bytes per label row this stays around a hundred megabytes. Price and
 # label dimensions hold thousands of rows; above this the join falls back to
 # a shuffled join, with adaptive execution splitting skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
