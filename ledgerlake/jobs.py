@@ -53,10 +53,22 @@ def _gold(name: str, columns: tuple[str, ...] | None = None, drop: tuple[str, ..
         return table.select(*columns) if columns else table
 
     job.__name__ = name
-    job.__doc__ = f"The ``{name}`` table over the whole feed (payload columns left out)."
+    job.__doc__ = (_table_doc(name) or f"The {name} table") + " Over the whole feed; payload columns left out."
     return job
 
 
+def _table_doc(name: str) -> str | None:
+    """First docstring line of the function that builds a table, for the job that publishes it."""
+    from ledgerlake.plans import dimensions, governance, ledger, locks, rewards, rounds, valued
+    from ledgerlake.sources import status
+
+    for module in (ledger, locks, rewards, rounds, governance, dimensions, valued, status):
+        fn = getattr(module, name, None)
+        if callable(fn) and fn.__doc__:
+            return fn.__doc__.strip().split("\n")[0]
+    return None
+
+
 fact_updates = _gold("fact_updates")
 fact_events = _gold("fact_events")
 fact_transfers = _gold("fact_transfers")
