@@ -16,14 +16,16 @@ n^2 / 2^65 among n windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlake.llm.words import Words, annotate, covered, inner_starts, mix, sequences, slices
+from ledgerlake.llm.words import Words, covered, inner_starts, mix, sequences, slices
 
 WINDOW = 13
 DEPTHS = (1, 2, 4, 8)
@@ -32,6 +34,7 @@ SHARE = 1 << 14
 #: Suffixes of a group.
 SUFFIXES = 2_000_000
 _NO_ID = np.iinfo(np.int64).max
+_PRIME = 2_147_483_647
 
 
 def _frequent_prefixes(documents: DataFrame) -> tuple[dict[int, np.ndarray], int]:
@@ -100,14 +103,28 @@ def _packed(group: np.ndarray, ids: np.ndarray, paths: np.ndarray, settled: bool
             yield {"part": int(group[i]), "settled": settled, "ids": ids[i:j][runs].tobytes(), "sizes": sizes.tobytes(), "paths": paths[i:j].tobytes()}
 
 
-def repeated_windows(documents: DataFrame) -> DataFrame:
-    """The windows of each document that also start in one with a smaller id: owner, and their path hashes.
+_PACKED = pa.schema([("part", pa.int64()), ("settled", pa.bool_()), *((n, pa.binary()) for n in ("ids", "sizes", "paths"))])
+_PACKED_SQL = "part long, settled boolean, ids binary, sizes binary, paths binary"
 
-    Documents without an id come after all others.
-    """
-    table, suffixes = _frequent_prefixes(documents)
-    groups = max(suffixes // SUFFIXES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = "part long, settled boolean, ids binary, sizes binary, paths binary"
+
+def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and paths of packed rows."""
+    kinds = {"ids": np.int64, "sizes": np.int32, "paths": np.uint64}
+    ids, sizes, paths = (np.frombuffer(b"".join(rows.column(n).to_pylist()), kind) for n, kind in kinds.items())
+    return np.repeat(ids, sizes), paths
+
+
+def _owner_part(ids: np.ndarray, groups: int) -> np.ndarray:
+    """The part that a document's verdicts go to, as `_document_part` says it in SQL."""
+    return ids % _PRIME % groups
+
+
+def _document_part(groups: int) -> Column:
+    return F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID))), F.lit(_PRIME)) % groups
+
+
+def _repeated_windows(documents: DataFrame, table: dict[int, np.ndarray], groups: int) -> DataFrame:
+    """The windows of each document that also start in one with a smaller id, packed by `_owner_part`."""
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -119,32 +136,23 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
             first.sort()
             later.sort()
             group = _groups(hashes, starts[first], paths[first], table, groups)
-            own = (mix(ids[later].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-            rows = [*_packed(group, ids[first], paths[first], False), *_packed(own, ids[later], paths[later], True)]
+            rows = [
+                *_packed(group, ids[first], paths[first], False),
+                *_packed(_owner_part(ids[later], groups), ids[later], paths[later], True),
+            ]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int64()), ("settled", pa.bool_()), *((n, pa.binary()) for n in ("ids", "sizes", "paths"))]))
-
-    def subtree(table: pa.Table) -> pa.Table:
-        def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            ids, sizes, paths = (
-                np.frombuffer(b"".join(rows.column(n).to_pylist()), kind) for n, kind in (("ids", np.int64), ("sizes", np.int32), ("paths", np.uint64))
-            )
-            return np.repeat(ids, sizes), paths
+                yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
-        settled = table.column("settled")
-        ids, paths = read(table.filter(pa.compute.invert(settled)))
+    def subtree(rows: pa.Table) -> pa.Table:
+        settled = rows.column("settled")
+        ids, paths = _read(rows.filter(pc.invert(settled)))
         later, _ = _nodes(paths, ids)
-        more_ids, more_paths = read(table.filter(settled))
-        ids, paths = np.concatenate([ids[later], more_ids]), np.concatenate([paths[later], more_paths])
-        order = np.argsort(ids, kind="stable")
-        ids, paths = ids[order], paths[order]
-        cuts = np.flatnonzero(np.diff(ids)) + 1
-        owners = ids[np.concatenate([[0], cuts])] if len(ids) else ids
-        parts = [p.tobytes() for p in np.split(paths, cuts)] if len(ids) else []
-        return pa.table({"owner": pa.array(owners, pa.int64()), "paths": pa.array(parts, pa.binary())})
+        later = later[np.argsort(ids[later], kind="stable")]
+        found = pa.Table.from_pylist([*_packed(_owner_part(ids[later], groups), ids[later], paths[later], True)], _PACKED)
+        return pa.concat_tables([found, rows.filter(settled).select(_PACKED.names).cast(_PACKED)])
 
-    grown = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(leaves, packed)
-    return grown.groupBy("part").applyInArrow(subtree, "owner long, paths binary")
+    grown = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(leaves, _PACKED_SQL)
+    return grown.groupBy("part").applyInArrow(subtree, _PACKED_SQL)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -152,35 +160,32 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     All windows are judged on the texts as they come in. Adds n_words and n_removed,
     and puts the kept words, joined by one space, into kept_text (null if the text is
-    null). Texts of fewer than 13 words stay whole. Rows with the same doc_id never
-    make each other's words go.
+    null); input columns of these names are replaced. Texts of fewer than 13 words stay
+    whole. Documents without an id come after all others. Rows with the same doc_id
+    never make each other's words go.
     """
-    found = repeated_windows(documents).groupBy("owner").agg(F.collect_list("paths").alias("_repeats"))
-    taken = documents.withColumn("_owner", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID))))
-    joined = taken.join(found, taken["_owner"] == found["owner"], "left").drop("owner", "_owner")
-
-    def prepare() -> Callable[[pa.RecordBatch], dict]:
-        def compute(batch: pa.RecordBatch) -> dict:
-            texts, repeats = batch.column("text"), batch.column("_repeats")
-            words = Words(texts)
+    table, suffixes = _frequent_prefixes(documents)
+    groups = max(suffixes // SUFFIXES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    found = _repeated_windows(documents, table, groups)
+    taken = documents.drop("n_words", "n_removed", "kept_text").withColumn("_part", _document_part(groups))
+    names = [c for c in taken.columns if c != "_part"]
+    schema = taken.select(*names, *(F.lit(0).cast("long").alias(n) for n in ("n_words", "n_removed")), F.lit(None).cast("string").alias("kept_text")).schema
+
+    def keep(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
+        owners, paths = _read(verdicts)
+        gone = np.sort(paths ^ mix(owners.astype(np.uint64)))
+        done = []
+        for batch in slices(texts.to_batches()):
+            words = Words(batch.column("text"))
             starts = inner_starts(words, WINDOW)
-            lists = repeats.to_pylist()
-            salt = mix(np.arange(len(texts), dtype=np.uint64) + np.uint64(1))
-            gone = [np.frombuffer(b"".join(x), np.uint64) ^ s for x, s in zip(lists, salt, strict=True) if x]
-            removed = np.zeros(len(words), bool)
-            if gone:
-                some = np.array([bool(x) for x in lists])[words.text_of()[starts]]
-                paths = sequences(words.hashes(), WINDOW)[starts]
-                keys = paths[some] ^ salt[words.text_of()[starts[some]]]
-                removed = covered(starts[some][np.isin(keys, np.concatenate(gone))], WINDOW, len(words))
+            ids = np.asarray(batch.column("doc_id").cast(pa.int64()).fill_null(_NO_ID)).astype(np.uint64)
+            keys = sequences(words.hashes(), WINDOW)[starts] ^ mix(ids)[words.text_of()[starts]]
+            removed = covered(starts[np.isin(keys, gone)], WINDOW, len(words))
             data, offsets = words.joined(~removed)
-            kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(bytes(data)))
-            return {
-                "n_words": words.counts,
-                "n_removed": words.count_words(removed),
-                "kept_text": pa.compute.if_else(texts.is_valid(), kept.cast(pa.string()), None),
-            }
-
-        return compute
+            kept = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(bytes(data)))
+            kept = pc.if_else(batch.column("text").is_valid(), kept.cast(pa.string()), None)
+            columns = [*(batch.column(n) for n in names), pa.array(words.counts), pa.array(words.count_words(removed)), kept]
+            done.append(pa.Table.from_arrays(columns, names=schema.names))
+        return pa.concat_tables(done) if done else to_arrow_schema(schema).empty_table()
 
-    return annotate(joined, "n_words long, n_removed long, kept_text string", prepare, use=["_repeats"])
+    return taken.groupBy("_part").cogroup(found.withColumnRenamed("part", "_part").groupBy("_part")).applyInArrow(keep, schema)
