@@ -17,7 +17,8 @@ from ledgerlake.llm.words import Words
 
 #: Words whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED = 2_000_000
-_TOGETHER = 64
+#: Words that are encoded as one text, and such texts whose encodings are held at once.
+_TOGETHER, _ENCODED = 64, 256
 
 
 class WordTokenizer:
@@ -45,13 +46,15 @@ class WordTokenizer:
         found: list[list[int]] = []
         mark, number = next(iter(self.special.items()), (b"", -1))
         groups = [words[i : i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch([mark.decode().join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(encoded.ids, np.uint32)
-            cuts = np.flatnonzero(ids == number)
-            if mark and len(cuts) == len(group) - 1:
-                found += np.split(ids, cuts)[:1] + [x[1:] for x in np.split(ids, cuts)[1:]]
-            else:
-                found += [self._ids(word) for word in group]
+        for at in range(0, len(groups), _ENCODED):
+            some = groups[at : at + _ENCODED]
+            done = self.tokenizer.encode_batch([mark.decode().join(g) for g in some], add_special_tokens=False)
+            for group, ids in zip(some, (np.array(x.ids, np.uint32) for x in done), strict=True):
+                cuts = np.flatnonzero(ids == number)
+                if mark and len(cuts) == len(group) - 1:
+                    found += np.split(ids, cuts)[:1] + [x[1:] for x in np.split(ids, cuts)[1:]]
+                else:
+                    found += [self._ids(word) for word in group]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         at = np.searchsorted(self.known, hashes)
         self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(sizes) - sizes)
