@@ -109,7 +109,8 @@ def write_training_order(sequences: DataFrame, path: str, key: int, slots_per_sh
     counts = stored.groupBy("part").count()
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     offsets = counts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    numbered = stored.join(offsets, "part").withColumn("slot", F.col("_before") + F.col("number")).drop("part", "number", "_before")
+    # one small row for each task that cut sequences, so the sequences needn't move for it
+    numbered = stored.join(F.broadcast(offsets), "part").withColumn("slot", F.col("_before") + F.col("number")).drop("part", "number", "_before")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
