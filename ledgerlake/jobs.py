@@ -199,12 +199,6 @@ def files_with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.files_with_load_time(src.feed_pages, src.landed_files)
 
 
-def catch_up_ingest(spark: SparkSession, data_dir: str, raw_table: str | None = None) -> DataFrame:
-    """Repeat ingest runs from the raw table's own cursor until a run brings nothing new."""
-    archive = pages.update_archive(LedgerSources(spark, data_dir).feed_pages)
-    return cursors.catch_up(spark, archive, raw_table or fresh_path(spark, "catch_up_raw"))
-
-
 # -------------------------------------------------------- incremental
 
 # Two example load times: a first build, then an incremental run.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext
 from ledgerlake.operators import silver
-from ledgerlake.plans import dimensions, governance, ledger, locks, rewards, rounds, valued
+from ledgerlake.plans import dimensions, governance, ledger, locks, onboarding, rewards, rounds, valued
 from ledgerlake.sources.status import feed_status
 from ledgerlake.sources.tables import LedgerSources
 
@@ -174,7 +174,7 @@ class LedgerModel:
 
     @cached_property
     def validator_onboarding_lifecycle(self) -> DataFrame:
-        return governance.validator_onboarding_lifecycle(
+        return onboarding.validator_onboarding_lifecycle(
             self.validator_onboarding_requests,
             self.validator_onboarding_events,
             self.onboarding_request_expirations,

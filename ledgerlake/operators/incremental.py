@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.context import work_dir
 from ledgerlake.functions.timefmt import ts_lit
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -253,7 +254,6 @@ def replace_table(
     path: str,
     partition_col: str | None = None,
     sort_by: list[str] | None = None,
-    partitions_only: bool = False,
     shuffle: bool = True,
 ) -> DataFrame:
     """Write ``df`` over ``path``, which ``df`` may itself read; returns the new table.
@@ -261,17 +261,37 @@ def replace_table(
     The result is first materialised with a reliable ``checkpoint()`` in the
     session's shared checkpoint folder, which cuts its lineage to the old
     files before they are overwritten (and survives the loss of an executor).
-    With ``partitions_only`` only the date partitions present in ``df`` are
-    replaced (dynamic partition overwrite).
     """
-    from ledgerlake.context import work_dir
-
     work_dir(spark)
     staged = df.checkpoint(eager=True)
-    write_table(staged, path, partition_col, sort_by, dynamic=partitions_only, shuffle=True)
+    write_table(staged, path, partition_col, sort_by, shuffle=True)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def replace_dates(
+    spark: SparkSession,
+    target: DataFrame,
+    merged: DataFrame,
+    touched: DataFrame,
+    path: str,
+    date_col: str,
+    sort_by: list[str] | None = None,
+) -> DataFrame:
+    """Write ``merged`` in place of the ``touched`` dates of the table at ``path``; returns the new table.
+
+    Other dates keep their files. Overwriting partitions can't clear a date that
+    has no rows left, so then the whole table is written anew.
+    """
+    work_dir(spark)
+    staged = merged.checkpoint()
+    dates = touched.select(date_col).distinct()
+    if dates.join(staged.select(date_col).distinct(), date_col, "left_anti").limit(1).count():
+        rest = target.join(dates, date_col, "left_anti")
+        return replace_table(spark, rest.unionByName(staged, allowMissingColumns=True), path, date_col, sort_by)
+    write_table(staged, path, date_col, sort_by, dynamic=True)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -311,10 +331,12 @@ def replace_keys_in_range(
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
         return spark.read.schema(batch.schema).parquet(path)
-    if date_range(batch, partition_col)[0] is None:
+    lo, hi = date_range(batch, partition_col)
+    if lo is None:
         return target
     merged = delete_insert_in_range(target, batch, keys, partition_col)
-    return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)
+    touched = target.filter(in_range(F.col(partition_col), lo, hi))
+    return replace_dates(spark, target, merged, touched, path, partition_col, sort_by)
 
 
 def merge_into_range(
@@ -336,5 +358,7 @@ def merge_into_range(
     lo, hi = date_range(batch, partition_col)
     if lo is None:
         return target
+    assert_unique_keys(batch, keys)
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve, bounds=(lo, hi))
-    return replace_table(spark, merged, path, partition_col, sort_by, partitions_only=True)
+    touched = target.filter(in_range(F.col(partition_col), lo, hi))
+    return replace_dates(spark, target, merged, touched, path, partition_col, sort_by)

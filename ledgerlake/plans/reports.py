@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.exact import dec_sum
-from ledgerlake.functions.joins import dimension
 from ledgerlake.functions.timefmt import hour_floor
 from ledgerlake.plans.common import CREATED, EXERCISED
 from ledgerlake.plans.governance import REQUEST_VOTE
@@ -50,8 +49,7 @@ def contract_lifecycle(events: DataFrame) -> DataFrame:
     first_archive = F.min(F.when(is_exercised & F.col("consuming"), F.struct("effective_at", "event_id", "choice")))
     agg = events.filter(F.col("contract_id").isNotNull()).groupBy("contract_id").agg(
         first_created.alias("c"),
-        # (migration_id, event_id) is the event table's key, so a count is a distinct count.
-        _count_if(is_exercised).alias("n_exercises"),
+        F.countDistinct(F.when(is_exercised, _event_key())).alias("n_exercises"),
         first_archive.alias("a"),
     )
     return agg.filter(F.col("c").isNotNull()).select(
@@ -71,7 +69,7 @@ def party_activity_summary(events: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.col("acting_parties"))).alias("party"),
     )
     return x.groupBy("party").agg(
-        F.count(F.lit(1)).alias("n_exercises"),
+        F.countDistinct(_event_key()).alias("n_exercises"),
         F.countDistinct("choice").alias("n_choices"),
         F.min("effective_at").alias("first_seen"),
         F.max("effective_at").alias("last_seen"),
@@ -170,7 +168,7 @@ def top_receivers_usd(priced: DataFrame, n: int = 100) -> DataFrame:
 
 def volume_by_label_type(priced: DataFrame, labels: DataFrame) -> DataFrame:
     """Volume sent and received per label type of the party; unlabelled parties form a NULL group."""
-    types = dimension(labels.select("address", "label_type").distinct())
+    types = labels.select("address", "label_type").distinct()
 
     def side(name: str, party: str) -> DataFrame:
         t = types.select(F.col("address").alias("_addr"), "label_type")

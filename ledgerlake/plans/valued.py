@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext
-from ledgerlake.functions.joins import dimension
 from ledgerlake.functions.timefmt import hour_floor, ts_lit
 
 EXCHANGE_LABEL_TYPE = "cex"
@@ -22,7 +21,7 @@ def token_transfers_usd(transfers: DataFrame, prices: DataFrame, ctx: RunContext
     """
     p = prices.select(F.col("hour").alias("_hour"), "price", "symbol", "decimals")
     hour = hour_floor("effective_at")
-    j = transfers.withColumn("_t_hour", hour).join(dimension(p), F.col("_t_hour") == F.col("_hour"), "left")
+    j = transfers.withColumn("_t_hour", hour).join(p, F.col("_t_hour") == F.col("_hour"), "left")
     return j.select(
         "update_id", "migration_id", "record_time", "effective_at", "event_id", "event_index", "choice",
         "output_index", "sender", "provider", "receiver",
@@ -49,7 +48,7 @@ def cex_flows(priced: DataFrame, labels: DataFrame) -> DataFrame:
     The exchange labels are joined twice (sender, receiver) as broadcast
     dimensions, so a hot exchange address never skews a shuffle partition.
     """
-    ex = dimension(exchange_labels(labels))
+    ex = exchange_labels(labels)
     s = ex.select(F.col("address").alias("_s_addr"), F.col("name").alias("_s_name"), F.lit(True).alias("_s_hit"))
     r = ex.select(F.col("address").alias("_r_addr"), F.col("name").alias("_r_name"), F.lit(True).alias("_r_hit"))
     j = priced.join(s, F.col("sender") == F.col("_s_addr"), "left").join(r, F.col("receiver") == F.col("_r_addr"), "left")

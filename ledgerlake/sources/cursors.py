@@ -74,43 +74,3 @@ def updates_after(
     return nxt.select(
         "update_id", "migration_id", "record_time", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position")
     )
-
-
-def _parse_cursor_time(text: str) -> dt.datetime:
-    return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ")
-
-
-def catch_up(spark, archive: DataFrame, raw_path: str, max_runs: int = 100_000) -> DataFrame:
-    """Repeat ingest runs into the raw table at ``raw_path`` until one brings nothing new.
-
-    Each run derives its cursor from the raw table itself (cold start when it
-    is empty), takes the next run's updates after it from the archive and
-    appends them with the run number. The table is the only state, so a
-    stopped catch-up resumes from it. Returns one row per distinct update in
-    the final table, with the number of runs executed.
-    """
-    from ledgerlake.operators.incremental import read_if_exists
-
-    archive_path = raw_path.rstrip("/") + "._archive"
-    archive.write.mode("overwrite").parquet(archive_path)
-    archive = spark.read.parquet(archive_path)
-    keys = ["update_id", "migration_id"]
-    while True:
-        raw = read_if_exists(spark, raw_path)
-        if raw is None:
-            run, cm, ct = 1, COLD_START_MIGRATION, COLD_START_TIME - OVERLAP
-        else:
-            last = raw.agg(F.max("_run")).first()[0] or 0
-            cur = resume_cursor(raw).first()
-            run, cm, ct = last + 1, cur["cursor_migration_id"], _parse_cursor_time(cur["cursor_record_time"])
-        batch = updates_after(archive, cm, ct).select("update_id", "migration_id", "record_time").withColumn(
-            "_run", F.lit(run)
-        )
-        fresh = batch if raw is None else batch.join(raw.select(*keys), keys, "left_anti")
-        added = fresh.limit(1).count()
-        batch.write.mode("append").parquet(raw_path)
-        if added == 0 or run >= max_runs:
-            break
-    final = spark.read.parquet(raw_path)
-    per_key = final.groupBy(*keys).agg(F.max("record_time").alias("record_time"))
-    return per_key.select(*keys, "record_time", F.lit(run).cast("bigint").alias("runs"))

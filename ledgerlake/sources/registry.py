@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.joins import dimension
 from ledgerlake.functions.timefmt import ts_lit
 
 # Lookback of the incremental form.
@@ -16,8 +15,8 @@ REGISTRY_LOOKBACK = dt.timedelta(days=3)
 
 
 def date_partition(file_name: Column) -> Column:
-    """The ``date=YYYY-MM-DD`` partition value in a landed file name, as a date."""
-    return F.to_date(F.regexp_extract(file_name, r"date=(\d{4}-\d{2}-\d{2})", 1))
+    """The ``date=YYYY-MM-DD`` partition value in a landed file name, as a date; NULL where there is none."""
+    return F.regexp_extract(file_name, r"date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def files_with_load_time(
@@ -38,7 +37,7 @@ def files_with_load_time(
         reg = reg.filter(F.col("_inserted_timestamp") >= ts_lit(since - REGISTRY_LOOKBACK))
     reg = reg.withColumn("partition_key", partition_expr(F.col("file_name")))
     left = pages.select("page_id", "file_name").withColumn("partition_key", partition_expr(F.col("file_name")))
-    joined = left.join(dimension(reg), ["file_name", "partition_key"], "inner")
+    joined = left.join(reg, ["file_name", "partition_key"], "inner")
     return joined.select("page_id", "file_name", "partition_key", "_inserted_timestamp")
 
 

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.context import DEFAULT_CONTEXT, RunContext, fresh_path
-from ledgerlake.functions.joins import dimension
+from ledgerlake.context import DEFAULT_CONTEXT, RunContext, fresh_path, work_dir
 from ledgerlake.operators import incremental as inc
 from ledgerlake.operators.silver import explode_events, latest_per_key
 from ledgerlake.plans.dimensions import dim_labels, prices_hourly
@@ -64,37 +63,34 @@ def winning_copies(pages: DataFrame) -> DataFrame:
     return latest_per_key(flat, KEY, [F.col("_page_fetched_at").desc(), F.col("_page_id").desc()])
 
 
-def _rank(prefix: str = ""):
-    return F.struct(F.col(prefix + "_page_fetched_at"), F.col(prefix + "_page_id"))
-
-
 def merge_by_update(spark: SparkSession, path: str, rows: DataFrame, copies: DataFrame) -> None:
-    """Replace the stored rows of every update whose batch copy ranks at least as high as the stored one.
+    """Replace the stored rows of every update whose batch copy ranks at least as high as any before.
 
-    ``rows`` carry ``update_id, migration_id, _page_fetched_at, _page_id`` and
-    the ``effective_date`` layout column; ``copies`` lists the batch's winning
-    copy of each update (including updates that produce no rows). Only the
-    dates holding new rows or replaced rows are rewritten.
+    ``rows`` carry ``update_id, migration_id`` and the ``effective_date`` layout
+    column; ``copies`` lists the batch's winning copy of each update, also of
+    updates that produce no rows. The ranks of all copies that won are kept in a
+    small table beside ``path``, so an older copy that lands later changes nothing.
+    Only the dates holding new rows or replaced rows are rewritten.
     """
     if not copies.limit(1).count():
         return
+    ranked = copies.select(*KEY, F.struct("_page_fetched_at", "_page_id").alias("rank"))
+    known = inc.read_if_exists(spark, f"{path}-copies")
+    if known is not None:
+        best = known.join(ranked.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.max("rank").alias("best"))
+        ranked = ranked.join(best, KEY, "left").filter(F.col("best").isNull() | (F.col("rank") >= F.col("best"))).drop("best")
+    work_dir(spark)
+    applied = ranked.checkpoint()
+    new_rows = rows.join(applied, KEY, "left_semi")
     target = inc.read_if_exists(spark, path)
     if target is None:
-        inc.write_table(rows, path, DATE_COL)
-        return
-    # Only stored rows of the batch's updates matter; the batch is bounded by
-    # the files taken per trigger, so its keys are broadcast (size-checked).
-    batch_keys = dimension(copies.select(*KEY).distinct())
-    stored = target.join(batch_keys, KEY, "left_semi").select(*KEY, "_page_fetched_at", "_page_id", DATE_COL).distinct()
-    c = copies.select(*KEY, F.col("_page_fetched_at").alias("c_at"), F.col("_page_id").alias("c_id"))
-    j = c.join(stored.select(*KEY, "_page_fetched_at", "_page_id").distinct(), KEY, "left")
-    applied = j.filter(F.col("_page_id").isNull() | (F.struct("c_at", "c_id") >= _rank())).select(*KEY).distinct()
-    new_rows = rows.join(applied, KEY, "left_semi")
-    replaced_dates = stored.join(applied, KEY, "left_semi").select(DATE_COL)
-    touched = new_rows.select(DATE_COL).unionByName(replaced_dates).distinct()
-    kept = target.join(touched, DATE_COL, "left_semi").join(applied, KEY, "left_anti")
-    merged = kept.unionByName(new_rows.select(*target.columns))
-    inc.replace_table(spark, merged, path, DATE_COL, partitions_only=True)
+        inc.write_table(new_rows, path, DATE_COL)
+    else:
+        replaced = target.join(applied, KEY, "left_semi").select(DATE_COL)
+        touched = new_rows.select(DATE_COL).unionByName(replaced).distinct()
+        kept = target.join(touched, DATE_COL, "left_semi").join(applied, KEY, "left_anti")
+        inc.replace_dates(spark, target, kept.unionByName(new_rows.select(*target.columns)), touched, path, DATE_COL)
+    applied.write.mode("append").parquet(f"{path}-copies")
 
 
 def events_of(copies: DataFrame, ctx: RunContext) -> DataFrame:
@@ -205,16 +201,20 @@ def stream_cex_netflow(
 
 # ------------------------------------------------- jobs over a landed folder
 
+def pages_glob(data_dir: str) -> str:
+    """Where a stream finds the ``feed_pages`` table, be it one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/feed_pages*.parquet"
+
+
 def stream_refresh_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ``feed_pages`` table of a landed folder into a new silver event table."""
     work = fresh_path(spark, "stream_refresh")
-    return stream_refresh(spark, data_dir, f"{work}/events", f"{work}/_checkpoint", "feed_pages*.parquet")
+    return stream_refresh(spark, pages_glob(data_dir), f"{work}/events", f"{work}/_checkpoint")
 
 
 def stream_cex_netflow_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ``feed_pages`` table of a landed folder into new exchange net-flow totals."""
     work = fresh_path(spark, "stream_cex_netflow")
     return stream_cex_netflow(
-        spark, data_dir, read_table(spark, data_dir, "token_prices"), read_table(spark, data_dir, "address_labels"),
-        work, "feed_pages*.parquet",
+        spark, pages_glob(data_dir), read_table(spark, data_dir, "token_prices"), read_table(spark, data_dir, "address_labels"), work,
     )

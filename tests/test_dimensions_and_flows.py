@@ -92,14 +92,3 @@ def test_price_join_uses_exact_hour_only(spark):
     got = {r.update_id: r for r in token_transfers_usd(spark.createDataFrame(rows, TRANSFER_SCHEMA), prices).collect()}
     assert got["u1"].amount_usd == 0.25 and got["u1"].amount_raw == got["u1"].amount
     assert got["u2"].price is None and got["u2"].amount_usd is None
-
-
-def test_dimension_broadcast_only_within_its_bound(spark):
-    from ledgerlake.functions.joins import dimension, fits_broadcast
-
-    small = spark.range(10)
-    assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-    plan = spark.range(1000).join(dimension(small, 100), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-    big = spark.range(1000).join(dimension(spark.range(200), 100), "id")
-    assert big.count() == 200

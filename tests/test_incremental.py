@@ -106,3 +106,22 @@ def test_empty_batch_leaves_table_untouched(spark):
     flat = fresh_path(spark, "empty-batch-flat")
     inc.merge_into(spark, flat, target, ["k"])
     assert rows(inc.merge_into(spark, flat, empty, ["k"])) == [(1, day, "a", T1, T1)]
+
+
+def test_range_merge_clears_a_day_and_refuses_repeated_keys(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from ledgerlake.operators.incremental import merge_into_range
+
+    def rows(*values):
+        return spark.createDataFrame([(k, dt.date(2025, 10, d)) for k, d in values], "id long, day date")
+
+    path = str(tmp_path / "table")
+    merge_into_range(spark, path, rows((1, 2), (2, 3), (3, 4)), ["id"], "day")
+    merge_into_range(spark, path, rows((1, 3), (5, 1)), ["id"], "day")
+    got = sorted((r.id, r.day.day) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 3), (2, 3), (3, 4), (5, 1)]
+    with pytest.raises(Exception, match="(?i)key"):
+        merge_into_range(spark, path, rows((7, 3), (7, 3)), ["id"], "day")

@@ -66,3 +66,24 @@ def test_stream_starts_on_an_empty_folder(spark):
     assert got.count() == 0
     page_file(src, 1, T, [update("u1", {0: amulet("a1")}, effective_at=T)])
     assert [r.event_id for r in stream_refresh(spark, src, f"{work}/events", f"{work}/ck").collect()] == ["u1:0"]
+
+
+def test_older_copies_change_nothing_and_emptied_days_are_cleared(spark):
+    first = update("u1", {0: amulet("a1")}, effective_at=T)
+    moved = update("u1", {0: amulet("a1")}, effective_at=T + dt.timedelta(days=2))
+    empty = update("u2", {}, effective_at=T)
+    stale = update("u2", {0: amulet("a2")}, effective_at=T)
+    src, work = tempfile.mkdtemp(prefix="pages-"), tempfile.mkdtemp(prefix="stream-")
+    for page, hours, updates in ((1, 1, [first]), (2, 5, [moved, empty]), (3, 2, [stale])):
+        page_file(src, page, T + dt.timedelta(hours=hours), updates)
+        got = stream_refresh(spark, src, f"{work}/events", f"{work}/cp").collect()
+    assert [(r.update_id, r.effective_at) for r in got] == [("u1", T + dt.timedelta(days=2))]
+
+
+def test_pages_stream_from_a_folder_of_part_files(spark):
+    from ledgerlake.streaming.feed import stream_refresh_dir
+
+    data = tempfile.mkdtemp(prefix="landed-")
+    os.mkdir(f"{data}/feed_pages.parquet")
+    page_file(f"{data}/feed_pages.parquet", 1, T, [update("u1", {0: amulet("a1")}, effective_at=T)])
+    assert [r.update_id for r in stream_refresh_dir(spark, data).collect()] == ["u1"]

@@ -27,7 +27,7 @@ def confirm(party, rules="rules-1", req_cid=None):
                      {"onboardingConfirmed": req_cid or f"req-{party}"}, template="Splice.DsoRules:DsoRules")
 
 
-def test_lifecycle_join_rules(spark):
+def test_terms_of_validators(spark):
     docs = [
         update("a1", {0: request("A")}, effective_at=day(0)),
         update("a2", {0: confirm("A")}, effective_at=day(2)),
@@ -45,22 +45,24 @@ def test_lifecycle_join_rules(spark):
         update("f2", {0: confirm("F")}, effective_at=day(1)),
         update("f3", {0: exercised("rules-1", "DsoRules_OffboardSv", {"sv": "F"}, {"newDsoRules": "rules-9"},
                                    template="Splice.DsoRules:DsoRules")}, effective_at=day(4)),
+        update("g1", {0: confirm("G")}, effective_at=day(1)),
+        update("g2", {0: exercised("rules-1", "DsoRules_OffboardSv", {"sv": "G"}, {"newDsoRules": "rules-9"},
+                                   template="Splice.DsoRules:DsoRules")}, effective_at=day(2)),
+        update("g3", {0: confirm("G", req_cid="req-G2")}, effective_at=day(6)),
     ]
     ctx = RunContext(as_of=day(10))
     rows = LedgerModel(spark, raw=raw_rows(spark, docs), ctx=ctx).validator_onboarding_lifecycle.collect()
-    by = {}
-    for r in rows:
-        by.setdefault(r.validator_party, []).append(r)
-    a = by["A"][0]
-    assert len(by["A"]) == 1 and a.validator_status == "active" and a.days_from_request_to_onboarding == 2
-    assert a.days_active_current == 8 and a.is_current
-    assert sorted(r.validator_status for r in by["B"]) == ["active", "request_pending"]
-    assert [r.validator_status for r in by["C"]] == ["request_pending"]
-    d = by["D"][0]
-    assert d.validator_type == "validator" and d.validator_status == "active" and d.request_event_id is None
-    assert d.inserted_timestamp is None
-    e = by["E"][0]
-    assert e.validator_status == "request_expired" and e.expiration_type == "dso_initiated"
-    f = by["F"][0]
-    assert f.validator_status == "offboarded" and f.days_active_before_offboarding == 3 and f.days_active_current is None
-    assert f.most_recent_timestamp == day(4)
+    terms = {}
+    for r in sorted(rows, key=lambda r: r.term):
+        terms.setdefault(r.validator_party, []).append((r.validator_status, r.days_from_request_to_onboarding, r.days_active, r.is_current))
+    assert terms == {
+        "A": [("active", 2, 8, True)],
+        "B": [("active", 1, 9, True)],
+        "C": [("active", 2, 8, True)],
+        "D": [("active", None, 7, True)],
+        "E": [("request_expired", None, None, True)],
+        "F": [("offboarded", 1, 3, True)],
+        "G": [("offboarded", None, 1, False), ("active", None, 4, True)],
+    }
+    by = {r.validator_party: r for r in rows}
+    assert by["C"].n_requests == 2 and by["D"].validator_type == "validator" and by["E"].expiration_type == "dso_initiated"
