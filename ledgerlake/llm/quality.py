@@ -149,9 +149,9 @@ def fit(documents: DataFrame, labels: DataFrame, each: int = 4000, good_loss: fl
 
         return compute
 
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = annotate(rows, "features array<double>, n_words long", prepare, ["quality"]).where("n_words >= 50").collect()
-    features = np.array([r.features for r in rows]).reshape(len(rows), -1)
+    features = np.array([r.features for r in rows]) if rows else np.zeros((0, 1))
     good = np.array([r.quality > 0 for r in rows], bool)
     if not good.any():
         return QualityModel(IsolationForest.fit(features[:0]), -np.inf)

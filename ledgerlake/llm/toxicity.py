@@ -129,7 +129,7 @@ def fit(documents: DataFrame, labels: DataFrame, each: int = 1500) -> ToxicityMo
     marked = labels.where("toxic is not null and doc_id is not null").where(~held_out())
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = even_sample(marked, "toxic", each)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").where(F.length("text") > 0).collect()
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") > 0).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     lower = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
     toxic, ordinary = ([r.text.encode().translate(lower) for r in rows if (r.toxic > 0) == kind] for kind in (True, False))
