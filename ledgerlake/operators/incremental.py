@@ -119,6 +119,12 @@ def in_range(col: Column, lo, hi) -> Column:
     return (col >= F.lit(lo)) & (col <= F.lit(hi))
 
 
+def on_dates(date_col: str, dates: set) -> Column:
+    """Rows dated on one of ``dates``, which may hold None for undated rows."""
+    known = [d for d in dates if d is not None]
+    return F.coalesce(F.col(date_col).isin(known), F.lit(None in dates))
+
+
 def upsert_in_range(
     target: DataFrame,
     batch: DataFrame,
@@ -142,25 +148,6 @@ def upsert_in_range(
     return merged, outside.unionByName(merged, allowMissingColumns=True)
 
 
-def delete_insert_in_range(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: list[str],
-    date_col: str,
-) -> DataFrame:
-    """Delete-and-insert limited to the batch's date range; returns the rows of that range afterwards.
-
-    For tables whose key repeats by design (one row per joined child): every
-    target row in the range holding a batch key is replaced by all batch rows
-    of that key.
-    """
-    lo, hi = date_range(batch, date_col)
-    if lo is None:
-        return batch.limit(0)
-    inside = target.filter(in_range(F.col(date_col), lo, hi))
-    return delete_insert(inside, batch, keys)
-
-
 def delete_insert(
     target: DataFrame,
     batch: DataFrame,
@@ -285,8 +272,9 @@ def replace_dates(
     work_dir(spark)
     staged = merged.checkpoint()
     dates = touched.select(date_col).distinct()
-    if dates.join(staged.select(date_col).distinct(), date_col, "left_anti").limit(1).count():
-        rest = target.join(dates, date_col, "left_anti")
+    if dates.subtract(staged.select(date_col)).limit(1).count():
+        rewritten = {r[0] for r in dates.collect()} | {r[0] for r in staged.select(date_col).distinct().collect()}
+        rest = target.filter(~on_dates(date_col, rewritten))
         return replace_table(spark, rest.unionByName(staged, allowMissingColumns=True), path, date_col, sort_by)
     write_table(staged, path, date_col, sort_by, dynamic=True)
     return spark.read.schema(merged.schema).parquet(path)
@@ -316,27 +304,49 @@ def merge_into(
     return replace_table(spark, upsert(target, batch, keys, preserve), path, partition_col, sort_by, shuffle=shuffle)
 
 
-def replace_keys_in_range(
+def join_groups(df: DataFrame, groups: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows of ``df`` that belong to one of the groups (``left_semi``) or to none (``left_anti``); NULL equals NULL."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_group_{c}"))
+    return df.join(groups.select(*[F.col(c).alias(f"_group_{c}") for c in columns]), cond, how)
+
+
+def replace_groups(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
+    changed: DataFrame,
+    group: list[str],
     keys: list[str],
     partition_col: str,
     sort_by: list[str] | None = None,
-    shuffle: bool = True,
     target: DataFrame | None = None,
 ) -> DataFrame:
-    """Date-bounded delete-and-insert that rewrites only the partitions in the batch's date range."""
+    """Replace all rows of the ``changed`` groups by the batch, whatever dates they lie on.
+
+    ``changed`` holds each group's ``group`` columns once; a group without rows in
+    the batch disappears. Rows found again by ``keys`` keep the
+    ``inserted_timestamp`` they were first stored with. Old rows are found by
+    reading the key and date columns alone, and only dates that lose or gain
+    rows are written anew.
+    """
     target = target if target is not None else read_if_exists(spark, path)
     if target is None:
-        write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
+        write_table(batch, path, partition_col, sort_by)
         return spark.read.schema(batch.schema).parquet(path)
-    lo, hi = date_range(batch, partition_col)
-    if lo is None:
+    work_dir(spark)
+    old = join_groups(target, changed, group, "left_semi")
+    first = old.groupBy(*keys).agg(F.min("inserted_timestamp").alias("_first"))
+    stamped = batch.join(first, keys, "left").withColumn("inserted_timestamp", F.coalesce("_first", "inserted_timestamp"))
+    new = stamped.select(*batch.columns).checkpoint()
+    # One value per calendar day, so the scans below open only those days.
+    dates = {r[0] for r in old.select(partition_col).union(new.select(partition_col)).distinct().collect()}
+    if not dates:
         return target
-    merged = delete_insert_in_range(target, batch, keys, partition_col)
-    touched = target.filter(in_range(F.col(partition_col), lo, hi))
-    return replace_dates(spark, target, merged, touched, path, partition_col, sort_by)
+    touched = target.filter(on_dates(partition_col, dates))
+    kept = join_groups(touched, changed, group, "left_anti")
+    return replace_dates(spark, target, kept.unionByName(new, allowMissingColumns=True), touched, path, partition_col, sort_by)
 
 
 def merge_into_range(
@@ -350,7 +360,10 @@ def merge_into_range(
     shuffle: bool = True,
     target: DataFrame | None = None,
 ) -> DataFrame:
-    """Date-bounded upsert that rewrites only the partitions in the batch's date range."""
+    """Date-bounded upsert that rewrites only the partitions in the batch's date range.
+
+    Undated target rows stay as they are; undated batch rows are added to them.
+    """
     target = target if target is not None else read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, partition_col, sort_by, shuffle=shuffle)
@@ -360,5 +373,7 @@ def merge_into_range(
         return target
     assert_unique_keys(batch, keys)
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve, bounds=(lo, hi))
-    touched = target.filter(in_range(F.col(partition_col), lo, hi))
+    undated = F.col(partition_col).isNull()
+    merged = merged.unionByName(target.filter(undated), allowMissingColumns=True)
+    touched = target.filter(in_range(F.col(partition_col), lo, hi) | undated)
     return replace_dates(spark, target, merged, touched, path, partition_col, sort_by)

@@ -1,12 +1,14 @@
 """Refreshing the stored tables: full build and incremental runs.
 
-Each stored table declares how it is maintained (:data:`CATALOG`): its merge
-key, how its changed rows are selected, and its layout. A refresh walks the
-lineage in order. Silver events are written once and every gold table is
-built from that stored copy, so the raw JSON is parsed once per refresh.
-Gold tables merge only the rows whose ``modified_timestamp`` moved since the
-table's own watermark; event-derived tables are laid out by effective date
-and merged within the batch's date range, rewriting only those partitions.
+A refresh walks the lineage in order. Silver updates and events are written
+first; every gold table is built from them, so the raw JSON is parsed once.
+Tables are laid out by effective date and maintained by whole updates: an
+incremental run finds the updates modified since a table's newest row, builds
+their rows anew under every migration, and puts them in place of the old ones.
+Two runs therefore leave the same rows as one, whatever order updates arrive
+in, and dates without changes keep their files.
+
+Every run needs its own, later ``run_ts``: it marks what the run changed.
 """
 
 from __future__ import annotations
@@ -15,67 +17,57 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.context import DEFAULT_CONTEXT, RunContext
+from ledgerlake.context import DEFAULT_CONTEXT, RunContext, fresh_path
 from ledgerlake.model import LedgerModel
 from ledgerlake.operators import incremental as inc
-from pyspark import StorageLevel
-
-from ledgerlake.operators.silver import dedupe_updates, explode_events, latest_per_key, updates_from_deduped
+from ledgerlake.operators.silver import UPDATE_KEY, dedupe_updates, explode_events, updates_from_deduped
 from ledgerlake.plans.dimensions import asset_metadata, dim_labels, prices_hourly
-from ledgerlake.plans.ledger import fact_updates
 from ledgerlake.plans.valued import token_transfers_usd
 from ledgerlake.sources.tables import LedgerSources
 
 DATE_COL = "effective_date"
 SILVER_LOOKBACK = dt.timedelta(minutes=5)
 REPRICE_LOOKBACK = dt.timedelta(hours=6)
+EVENT_KEY = ("migration_id", "event_id")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How one stored table is maintained."""
+    """A stored table, the columns that name its rows within an update, and its order within files."""
 
     name: str
-    keys: tuple[str, ...]
-    dated: bool = True
-    lookback: dt.timedelta = dt.timedelta(0)
+    keys: tuple[str, ...] = EVENT_KEY
     sort_by: tuple[str, ...] = ()
-    keep_latest_per_key: bool = False
-    # Keys that repeat by design (a row per joined child, a party listed twice)
-    # are replaced as a whole per event, not merged row by row.
-    replace_keys: bool = False
 
 
-# Gold tables built from silver events, in lineage order, with their merge keys.
+# Gold tables built from the silver tables.
 CATALOG: tuple[TableSpec, ...] = (
-    TableSpec("fact_updates", ("update_id", "migration_id")),
-    TableSpec("fact_events", ("migration_id", "event_id"), sort_by=("choice", "event_id")),
-    TableSpec("fact_transfers", ("migration_id", "event_id", "output_index"), sort_by=("sender",)),
-    TableSpec("fact_transfer_summary", ("migration_id", "event_id")),
-    TableSpec("fact_balance_changes", ("migration_id", "event_id"), replace_keys=True),
-    TableSpec("fact_amulet_locks", ("migration_id", "event_id")),
-    TableSpec("fact_amulet_unlocks", ("migration_id", "event_id"), replace_keys=True),
-    TableSpec("fact_app_reward_coupons", ("migration_id", "event_id")),
-    TableSpec("fact_app_rewards", ("migration_id", "event_id")),
-    TableSpec("fact_round_opens", ("round_number",), dated=False, keep_latest_per_key=True),
-    TableSpec("fact_round_closes", ("round_number",), dated=False, keep_latest_per_key=True),
-    TableSpec("validator_onboarding_requests", ("migration_id", "event_id")),
-    TableSpec("validator_onboarding_events", ("migration_id", "event_id")),
-    TableSpec("onboarding_request_expirations", ("migration_id", "event_id")),
-    TableSpec("validator_offboarding_events", ("migration_id", "event_id")),
-    TableSpec("validator_activity", ("migration_id", "event_id")),
-    TableSpec("fact_validator_rewards", ("migration_id", "event_id")),
-    TableSpec("vote_requests", ("migration_id", "event_id")),
-    TableSpec("vote_results", ("migration_id", "event_id")),
-    TableSpec("votes_cast", ("migration_id", "event_id"), replace_keys=True),
+    TableSpec("fact_updates", ("migration_id",)),
+    TableSpec("fact_events", sort_by=("choice", "event_id")),
+    TableSpec("fact_transfers", (*EVENT_KEY, "output_index"), sort_by=("sender",)),
+    TableSpec("fact_transfer_summary"),
+    TableSpec("fact_balance_changes"),
+    TableSpec("fact_amulet_locks"),
+    TableSpec("fact_amulet_unlocks"),
+    TableSpec("fact_app_reward_coupons"),
+    TableSpec("fact_app_rewards"),
+    TableSpec("fact_round_opens"),
+    TableSpec("fact_round_closes"),
+    TableSpec("validator_onboarding_requests"),
+    TableSpec("validator_onboarding_events"),
+    TableSpec("onboarding_request_expirations"),
+    TableSpec("validator_offboarding_events"),
+    TableSpec("validator_activity"),
+    TableSpec("fact_validator_rewards"),
+    TableSpec("vote_requests"),
+    TableSpec("vote_results"),
+    TableSpec("votes_cast"),
 )
 
-# Tables that stay lazy views over the stored ones (cheap joins; they span batches).
-VIEWS = ("amulet_lock_lifecycle", "cex_flows", "validator_onboarding_lifecycle")
-
 
 def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date(F.col("effective_at")))
@@ -86,12 +78,11 @@ def _undated(df: DataFrame) -> DataFrame:
 
 
 def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: RunContext) -> tuple[DataFrame, DataFrame]:
-    """Merge changed raw rows into the silver update and event tables; returns both stored tables.
+    """Put changed raw rows into the silver update and event tables; returns both stored tables.
 
     Changed rows are those loaded at or after the event table's newest
     modification time less five minutes; they are de-duplicated before the
-    events are exploded, and merged by ``(effective_at, migration_id, key)``
-    within the batch's date range, keeping the first ``inserted_timestamp``.
+    events are exploded, and replace all that was stored of their updates.
     """
     ev_path, up_path = f"{warehouse}/silver_events", f"{warehouse}/silver_updates"
     mark = inc.watermark(inc.read_if_exists(spark, ev_path))
@@ -99,44 +90,57 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, warehouse: str, ctx: Run
     # The de-duplicated batch feeds both silver tables; keep it rather than
     # re-running the window and the JSON parse for each write.
     deduped = dedupe_updates(changed).persist(StorageLevel.MEMORY_AND_DISK)
+    copies = deduped.select(*UPDATE_KEY)
     ups = _dated(updates_from_deduped(deduped, ctx))
     evs = _dated(explode_events(deduped, ctx))
-    inc.merge_into_range(spark, up_path, ups, ["effective_at", "migration_id", "update_id"], DATE_COL, sort_by=["update_id"])
-    inc.merge_into_range(
-        spark, ev_path, evs, ["effective_at", "migration_id", "event_id"], DATE_COL, sort_by=["choice", "event_id"]
-    )
+    inc.replace_groups(spark, up_path, ups, copies, UPDATE_KEY, UPDATE_KEY, DATE_COL, ["update_id"])
+    inc.replace_groups(spark, ev_path, evs, copies, UPDATE_KEY, [*UPDATE_KEY, "event_id"], DATE_COL, ["choice", "event_id"])
     deduped.unpersist()
     # Read back with the known schema: a batch with no rows leaves no data files.
-    return _undated(spark.read.schema(ups.schema).parquet(up_path)), _undated(spark.read.schema(evs.schema).parquet(ev_path))
-
-
-def _merge_spec(spark: SparkSession, spec: TableSpec, batch: DataFrame, path: str, target: DataFrame | None = None) -> None:
-    if spec.keep_latest_per_key:
-        # The stored table holds one row per key from the first build on, so
-        # later merges by that key stay well defined.
-        batch = latest_per_key(batch, list(spec.keys), [F.col("effective_at").desc(), F.col("event_id").desc()])
-    # Gold tables are narrow projections of the date-laid-out silver table, so
-    # their first build keeps that layout without another exchange.
-    keys, sort_by = list(spec.keys), list(spec.sort_by)
-    if spec.replace_keys:
-        inc.replace_keys_in_range(spark, path, _dated(batch), keys, DATE_COL, sort_by=sort_by, shuffle=False, target=target)
-    elif spec.dated:
-        inc.merge_into_range(spark, path, _dated(batch), keys, DATE_COL, sort_by=sort_by, shuffle=False, target=target)
-    else:
-        inc.merge_into(spark, path, batch, keys, sort_by=sort_by, check_keys=True, shuffle=False, target=target)
+    return spark.read.schema(ups.schema).parquet(up_path), spark.read.schema(evs.schema).parquet(ev_path)
 
 
-def _refresh_gold(spark: SparkSession, spec: TableSpec, build, path: str):
-    """Rebuild one gold table from the silver rows modified since the table's watermark, then merge.
+def changed_updates(ups: DataFrame, mark: dt.datetime, ctx: RunContext, lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Ids of the updates modified since a table's newest row; a repeat of the run that wrote it reads its own again."""
+    strict = mark < ctx.run_ts and not lookback
+    return inc.changed_since(ups, mark, "modified_timestamp", lookback, strict=strict).select("update_id").distinct()
+
+
+@dataclass(frozen=True)
+class Changes:
+    """Ids of changed updates, and all that the silver tables hold of them."""
+
+    ids: DataFrame
+    updates: DataFrame
+    events: DataFrame
 
-    ``build`` maps a DataFrame of changed silver rows to the gold batch. All
-    events of an update share one modification time, so joins within an
-    update always see the whole update.
+
+def _changes(spark: SparkSession, ups: DataFrame, evs: DataFrame, mark: dt.datetime, ctx: RunContext) -> Changes:
+    """The changes since ``mark``, stored once for all tables that are built from them.
+
+    An update can arrive again under a later migration, and some tables join
+    within an update, so its rows under every migration belong to the batch.
     """
-    target = inc.read_if_exists(spark, path)
-    batch = build(inc.watermark(target))
-    _merge_spec(spark, spec, batch, path, target)
-    return spec.name, path, (_dated(batch) if spec.dated else batch).schema
+    ids = changed_updates(ups, mark, ctx).checkpoint()
+    mine = inc.join_groups(ups, ids, ["update_id"], "left_semi")
+    dates = {r[0] for r in mine.select(DATE_COL).distinct().collect()}
+    events = inc.join_groups(evs.filter(inc.on_dates(DATE_COL, dates)), ids, ["update_id"], "left_semi")
+    path = fresh_path(spark, "changed_events")
+    events.write.parquet(path)
+    return Changes(ids, mine, spark.read.schema(evs.schema).parquet(path))
+
+
+def _refresh_gold(spark: SparkSession, spec: TableSpec, path: str, silver: Changes, first: bool, ctx: RunContext):
+    """Build one gold table's rows from silver rows; store them whole, or in place of the changed updates' rows."""
+    model = LedgerModel(spark, None, ctx, events=_undated(silver.events))
+    model.silver_updates = _undated(silver.updates)
+    batch = _dated(getattr(model, spec.name))
+    if first:
+        # A narrow projection of the date-laid-out silver table keeps its layout without an exchange.
+        inc.write_table(batch, path, DATE_COL, list(spec.sort_by), shuffle=False)
+    else:
+        inc.replace_groups(spark, path, batch, silver.ids, ["update_id"], ["update_id", *spec.keys], DATE_COL, list(spec.sort_by))
+    return spec.name, path, batch.schema
 
 
 def _refresh_prices(spark: SparkSession, model: LedgerModel, path: str, ctx: RunContext):
@@ -159,28 +163,33 @@ def _refresh_assets(spark: SparkSession, model: LedgerModel, path: str, ctx: Run
 
 
 def _refresh_labels(spark: SparkSession, model: LedgerModel, path: str, ctx: RunContext):
-    """Labels: replace the rows of changed addresses, then drop every flagged address."""
+    """Labels: replace all rows of changed addresses, then drop every flagged address."""
     target = inc.read_if_exists(spark, path)
     labels = dim_labels(model.address_labels, ctx)
     if target is None:
         inc.write_table(labels, path)
     else:
-        batch = inc.changed_since(labels, inc.watermark(target), "modified_timestamp")
-        merged = inc.delete_insert(target, batch, ["address"])
         native = model.address_labels.filter(F.col("blockchain") == ctx.native_chain)
+        changed = inc.changed_since(native, inc.watermark(target), "modified_timestamp")
+        merged = inc.delete_insert(target, labels.join(changed, "address", "left_semi"), ["address"])
         inc.replace_table(spark, inc.apply_tombstones(merged, native, "address", "_is_deleted"), path)
     return "dim_labels", path, labels.schema
 
 
-def _refresh_priced(spark: SparkSession, model: LedgerModel, warehouse: str, ctx: RunContext):
-    """Priced transfers: re-price the stored transfers modified in the last six hours."""
+def _refresh_priced(spark: SparkSession, model: LedgerModel, ups: DataFrame, warehouse: str, ctx: RunContext):
+    """Priced transfers: value the stored transfers modified since the last run or in the six hours before it."""
     path = f"{warehouse}/token_transfers_usd"
-    transfers = _undated(spark.read.schema(_dated(model.fact_transfers).schema).parquet(f"{warehouse}/fact_transfers"))
-    recent = inc.changed_since(transfers, inc.watermark(inc.read_if_exists(spark, path)), "modified_timestamp", REPRICE_LOOKBACK)
+    transfers = spark.read.schema(_dated(model.fact_transfers).schema).parquet(f"{warehouse}/fact_transfers")
+    mark = inc.watermark(inc.read_if_exists(spark, path))
+    recent = inc.changed_since(_undated(transfers), mark, "modified_timestamp", REPRICE_LOOKBACK)
     priced = _dated(token_transfers_usd(recent, model.prices_hourly, ctx))
-    inc.merge_into_range(
-        spark, path, priced, ["migration_id", "event_id", "output_index"], DATE_COL, sort_by=["sender"], shuffle=False
-    )
+    if mark is None:
+        inc.write_table(priced, path, DATE_COL, ["sender"], shuffle=False)
+    else:
+        # Updates that no longer hold a transfer count as changed too.
+        ids = changed_updates(ups, mark, ctx, REPRICE_LOOKBACK).union(recent.select("update_id")).distinct()
+        keys = ["update_id", *EVENT_KEY, "output_index"]
+        inc.replace_groups(spark, path, priced, ids, ["update_id"], keys, DATE_COL, ["sender"])
     return "token_transfers_usd", path, priced.schema
 
 
@@ -208,32 +217,30 @@ def refresh(
     """
     src = LedgerSources(spark, data_dir)
     ups, evs = refresh_silver(spark, raw if raw is not None else src.ledger_updates, warehouse, ctx)
-    model = LedgerModel(spark, data_dir, ctx, events=evs)
+    model = LedgerModel(spark, data_dir, ctx, events=_undated(evs))
     written: list[tuple[str, str, object]] = [
         ("silver_updates", f"{warehouse}/silver_updates", ups.schema),
         ("silver_events", f"{warehouse}/silver_events", evs.schema),
     ]
 
-    def builder(spec: TableSpec):
-        def build(mark):
-            if spec.name == "fact_updates":
-                changed = inc.changed_since(ups, mark, "modified_timestamp", spec.lookback)
-                return fact_updates(changed)
-            changed = inc.changed_since(evs, mark, "modified_timestamp", spec.lookback)
-            return getattr(LedgerModel(spark, data_dir, ctx, events=changed), spec.name)
-
-        return build
+    paths = {spec.name: f"{warehouse}/{spec.name}" for spec in CATALOG}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        marks = dict(zip(paths, pool.map(lambda path: inc.watermark(inc.read_if_exists(spark, path)), paths.values())))
+        later = sorted({mark for mark in marks.values() if mark is not None})
+        silver = dict(zip(later, pool.map(lambda mark: _changes(spark, ups, evs, mark, ctx), later)))
+    silver[None] = Changes(ups.select("update_id"), ups, evs)
 
     tasks = []
     for spec in CATALOG:
-        tasks.append((_refresh_gold, (spark, spec, builder(spec), f"{warehouse}/{spec.name}")))
+        mark = marks[spec.name]
+        tasks.append((_refresh_gold, (spark, spec, paths[spec.name], silver[mark], mark is None, ctx)))
     tasks.append((_refresh_prices, (spark, model, f"{warehouse}/prices_hourly", ctx)))
     tasks.append((_refresh_assets, (spark, model, f"{warehouse}/asset_metadata", ctx)))
     tasks.append((_refresh_labels, (spark, model, f"{warehouse}/dim_labels", ctx)))
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         futures = [pool.submit(fn, *args) for fn, args in tasks]
         written += [f.result() for f in futures]
-    written.append(_refresh_priced(spark, model, warehouse, ctx))
+    written.append(_refresh_priced(spark, model, ups, warehouse, ctx))
 
     parts = [
         spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

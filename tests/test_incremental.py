@@ -83,15 +83,24 @@ def test_changed_since_variants(spark):
     assert inc.watermark(src.limit(0), "m") is None
 
 
-def test_replace_keys_in_range_swaps_all_rows_of_a_key(spark):
-    d1, d2 = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
-    path = fresh_path(spark, "repeat")
-    target = spark.createDataFrame([(1, d1, "a", T1, T1), (1, d1, "b", T1, T1), (2, d1, "c", T1, T1), (3, d2, "d", T1, T1)], SCHEMA)
+def test_replaced_groups_leave_no_old_rows_and_other_days_keep_their_files(spark, tmp_path):
+    days = [dt.date(2025, 10, d) for d in range(1, 6)]
+    path = str(tmp_path / "groups")
+    target = spark.createDataFrame(
+        [(1, days[0], "a", T1, T1), (1, days[0], "b", T1, T1), (2, days[0], "c", T1, T1), (3, days[2], "d", T1, T1),
+         (4, days[4], "e", T1, T1), (None, None, "f", T1, T1), (5, None, "g", T1, T1)], SCHEMA)
     inc.write_table(target, path, "d")
-    batch = spark.createDataFrame([(1, d1, "x", T2, T2)], SCHEMA)
-    inc.replace_keys_in_range(spark, path, batch, ["k"], "d")
-    got = rows(spark.read.parquet(path).select("k", "d", "v", "inserted_timestamp", "modified_timestamp"))
-    assert got == [(1, d1, "x", T2, T2), (2, d1, "c", T1, T1), (3, d2, "d", T1, T1)]
+    untouched = sorted((tmp_path / "groups" / "d=2025-10-03").iterdir())
+    # Key 1 is replaced, 4 moves from the only row of its day, 5 disappears, and the row without a key is replaced.
+    changed = spark.createDataFrame([(1,), (4,), (5,), (None,)], "k bigint")
+    batch = spark.createDataFrame([(1, days[0], "a", T2, T2), (4, days[1], "E", T2, T2), (None, None, "F", T2, T2)], SCHEMA)
+    inc.replace_groups(spark, path, batch.where("k = 1 or k is null"), changed.where("k in (1, 5) or k is null"), ["k"], ["k", "v"], "d")
+    assert sorted((tmp_path / "groups" / "d=2025-10-03").iterdir()) == untouched
+    inc.replace_groups(spark, path, batch.where("k = 4"), changed.where("k = 4"), ["k"], ["k", "v"], "d")
+    got = rows(spark.read.schema(SCHEMA).parquet(path).select(*target.columns))
+    assert got == rows(spark.createDataFrame(
+        [(1, days[0], "a", T1, T2), (2, days[0], "c", T1, T1), (3, days[2], "d", T1, T1), (4, days[1], "E", T2, T2),
+         (None, None, "F", T2, T2)], SCHEMA))
 
 
 def test_empty_batch_leaves_table_untouched(spark):
@@ -101,7 +110,7 @@ def test_empty_batch_leaves_table_untouched(spark):
     inc.write_table(target, path, "d")
     empty = target.limit(0)
     inc.merge_into_range(spark, path, empty, ["k"], "d")
-    inc.replace_keys_in_range(spark, path, empty, ["k"], "d")
+    inc.replace_groups(spark, path, empty, empty.select("k"), ["k"], ["k"], "d")
     assert rows(spark.read.parquet(path).select("k", "d", "v", "inserted_timestamp", "modified_timestamp")) == [(1, day, "a", T1, T1)]
     flat = fresh_path(spark, "empty-batch-flat")
     inc.merge_into(spark, flat, target, ["k"])
