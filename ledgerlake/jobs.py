@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the landed inputs as ``<name>.parquet`` datasets. Each job
 uses the snapshot clock of :data:`ledgerlake.context.DEFAULT_CONTEXT` unless a
-``ctx`` is passed. Jobs that maintain stored tables or streams write under the
+``ctx`` is passed. Table and report jobs read a refreshed warehouse instead of the
+raw feed if given its folder as ``warehouse``. Jobs that maintain stored tables or streams write under the
 session's shared work folder (``spark.checkpoint.dir``) and return what they
 wrote, read back as a DataFrame.
 """
@@ -29,8 +30,11 @@ from ledgerlake.sources.tables import LedgerSources
 from ledgerlake.streaming import feed as stream_feed
 
 
-def _model(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> LedgerModel:
-    return LedgerModel(spark, data_dir, ctx)
+def _model(
+    spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None
+) -> LedgerModel:
+    """The tables over the landed feed, or those that a refresh stored under ``warehouse``."""
+    return LedgerModel.from_warehouse(spark, warehouse, data_dir, ctx) if warehouse else LedgerModel(spark, data_dir, ctx)
 
 
 # ------------------------------------------------------------- silver
@@ -48,8 +52,8 @@ def silver_events(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_
 # --------------------------------------------------------------- gold
 
 def _gold(name: str, columns: tuple[str, ...] | None = None, drop: tuple[str, ...] = ()):
-    def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-        table = public(getattr(_model(spark, data_dir, ctx), name)).drop(*drop)
+    def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None) -> DataFrame:
+        table = public(getattr(_model(spark, data_dir, ctx, warehouse), name)).drop(*drop)
         return table.select(*columns) if columns else table
 
     job.__name__ = name
@@ -80,7 +84,7 @@ fact_app_reward_coupons = _gold("fact_app_reward_coupons")
 fact_app_rewards = _gold("fact_app_rewards")
 fact_round_opens = _gold("fact_round_opens")
 fact_round_closes = _gold("fact_round_closes")
-amulet_lock_lifecycle = _gold("amulet_lock_lifecycle")
+amulet_lock_lifecycle = _gold("amulet_lock_lifecycle", drop=("created_at", "signatories", "observers"))
 token_transfers_usd = _gold("token_transfers_usd")
 # The published exchange-flow columns; the stored table also carries every priced-transfer column.
 CEX_FLOW_COLUMNS = (
@@ -108,8 +112,8 @@ feed_status = _gold("feed_status")
 # ------------------------------------------------------------ reports
 
 def _report(fn, *tables: str):
-    def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-        m = _model(spark, data_dir, ctx)
+    def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None) -> DataFrame:
+        m = _model(spark, data_dir, ctx, warehouse)
         return fn(*[getattr(m, t) for t in tables])
 
     job.__name__ = fn.__name__

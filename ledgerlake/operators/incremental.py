@@ -119,6 +119,11 @@ def in_range(col: Column, lo, hi) -> Column:
     return (col >= F.lit(lo)) & (col <= F.lit(hi))
 
 
+def dates_of(df: DataFrame, date_col: str) -> set:
+    """The dates on which ``df`` has rows: one value per calendar day, and None for undated rows."""
+    return {r[0] for r in df.select(date_col).distinct().collect()}
+
+
 def on_dates(date_col: str, dates: set) -> Column:
     """Rows dated on one of ``dates``, which may hold None for undated rows."""
     known = [d for d in dates if d is not None]
@@ -259,22 +264,21 @@ def replace_dates(
     spark: SparkSession,
     target: DataFrame,
     merged: DataFrame,
-    touched: DataFrame,
+    dates: set,
     path: str,
     date_col: str,
     sort_by: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``merged`` in place of the ``touched`` dates of the table at ``path``; returns the new table.
+    """Write ``merged`` in place of the given dates of the table at ``path``; returns the new table.
 
     Other dates keep their files. Overwriting partitions can't clear a date that
     has no rows left, so then the whole table is written anew.
     """
     work_dir(spark)
     staged = merged.checkpoint()
-    dates = touched.select(date_col).distinct()
-    if dates.subtract(staged.select(date_col)).limit(1).count():
-        rewritten = {r[0] for r in dates.collect()} | {r[0] for r in staged.select(date_col).distinct().collect()}
-        rest = target.filter(~on_dates(date_col, rewritten))
+    held = dates_of(staged, date_col)
+    if dates - held:
+        rest = target.filter(~on_dates(date_col, dates | held))
         return replace_table(spark, rest.unionByName(staged, allowMissingColumns=True), path, date_col, sort_by)
     write_table(staged, path, date_col, sort_by, dynamic=True)
     return spark.read.schema(merged.schema).parquet(path)
@@ -335,18 +339,15 @@ def replace_groups(
     if target is None:
         write_table(batch, path, partition_col, sort_by)
         return spark.read.schema(batch.schema).parquet(path)
-    work_dir(spark)
     old = join_groups(target, changed, group, "left_semi")
-    first = old.groupBy(*keys).agg(F.min("inserted_timestamp").alias("_first"))
-    stamped = batch.join(first, keys, "left").withColumn("inserted_timestamp", F.coalesce("_first", "inserted_timestamp"))
-    new = stamped.select(*batch.columns).checkpoint()
-    # One value per calendar day, so the scans below open only those days.
-    dates = {r[0] for r in old.select(partition_col).union(new.select(partition_col)).distinct().collect()}
+    dates = dates_of(old.select(partition_col).union(batch.select(partition_col)), partition_col)
     if not dates:
         return target
-    touched = target.filter(on_dates(partition_col, dates))
-    kept = join_groups(touched, changed, group, "left_anti")
-    return replace_dates(spark, target, kept.unionByName(new, allowMissingColumns=True), touched, path, partition_col, sort_by)
+    first = old.filter(on_dates(partition_col, dates)).groupBy(*keys).agg(F.min("inserted_timestamp").alias("_first"))
+    new = batch.join(first, keys, "left").withColumn("inserted_timestamp", F.coalesce("_first", "inserted_timestamp"))
+    kept = join_groups(target.filter(on_dates(partition_col, dates)), changed, group, "left_anti")
+    merged = kept.unionByName(new.select(*batch.columns), allowMissingColumns=True)
+    return replace_dates(spark, target, merged, dates, path, partition_col, sort_by)
 
 
 def merge_into_range(
@@ -375,5 +376,5 @@ def merge_into_range(
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve, bounds=(lo, hi))
     undated = F.col(partition_col).isNull()
     merged = merged.unionByName(target.filter(undated), allowMissingColumns=True)
-    touched = target.filter(in_range(F.col(partition_col), lo, hi) | undated)
-    return replace_dates(spark, target, merged, touched, path, partition_col, sort_by)
+    dates = dates_of(target.filter(in_range(F.col(partition_col), lo, hi) | undated), partition_col)
+    return replace_dates(spark, target, merged, dates, path, partition_col, sort_by)

@@ -167,6 +167,7 @@ def votes_cast(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFram
         ca("vote.sv").alias("a_sv"),
         ca("vote.accept", "boolean").alias("a_accept"),
         ca("vote.optCastAt", "timestamp_ntz").alias("a_cast_at"),
+        raw("choice_argument.vote.reason").alias("a_reason"),
         ev("contract_id").alias("contract_id"),
     )
     b = cand.filter(~F.col("is_root_event")).select(
@@ -175,6 +176,7 @@ def votes_cast(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFram
         cr("votes[0][1].sv").alias("b_sv"),
         cr("votes[0][1].accept", "boolean").alias("b_accept"),
         cr("votes[0][1].optCastAt", "timestamp_ntz").alias("b_cast_at"),
+        raw("create_arguments.votes[0][1].reason").alias("b_reason"),
     )
     j = a.join(b, F.col("update_id") == F.col("b_update_id"), "left")
     is_cast = F.col("choice") == CAST_VOTE
@@ -188,6 +190,7 @@ def votes_cast(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFram
         "contract_id", "vote_request_cid",
         key_of("fact_vote_id", "event_id"),
         *audit(ctx),
+        F.when(is_cast, F.col("a_reason")).otherwise(F.col("b_reason")).alias("reason"),
     )
 
 

@@ -123,7 +123,7 @@ def _changes(spark: SparkSession, ups: DataFrame, evs: DataFrame, mark: dt.datet
     """
     ids = changed_updates(ups, mark, ctx).checkpoint()
     mine = inc.join_groups(ups, ids, ["update_id"], "left_semi")
-    dates = {r[0] for r in mine.select(DATE_COL).distinct().collect()}
+    dates = inc.dates_of(mine, DATE_COL)
     events = inc.join_groups(evs.filter(inc.on_dates(DATE_COL, dates)), ids, ["update_id"], "left_semi")
     path = fresh_path(spark, "changed_events")
     events.write.parquet(path)

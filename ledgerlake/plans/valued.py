@@ -15,9 +15,8 @@ DIRECTIONS = ("deposit", "withdrawal", "internal_transfer", "inter_exchange_tran
 def token_transfers_usd(transfers: DataFrame, prices: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Each transfer output valued at the native price of its exact hour (no nearest-price fill).
 
-    The hourly price table has one row per hour of the feed, a size bounded by
-    the span of time, so it is broadcast after its size is checked; the large
-    transfer side is never shuffled for this join.
+    The price table has one row per hour of the feed, so Spark can broadcast it
+    and leave the transfers where they are.
     """
     p = prices.select(F.col("hour").alias("_hour"), "price", "symbol", "decimals")
     hour = hour_floor("effective_at")
@@ -30,7 +29,7 @@ def token_transfers_usd(transfers: DataFrame, prices: DataFrame, ctx: RunContext
         F.round(F.col("amount").cast("double") * F.col("price"), 2).alias("amount_usd"),
         "price", "symbol", "decimals",
         F.lit(True).alias("token_is_verified"),
-        "receiver_fee_ratio", "tx_kind",
+        "receiver_fee_ratio", "lock", "tx_kind",
         F.col("fact_transfer_id").alias("ez_token_transfers_id"),
         ts_lit(ctx.run_ts).alias("inserted_timestamp"),
         ts_lit(ctx.run_ts).alias("modified_timestamp"),

@@ -87,8 +87,8 @@ def merge_by_update(spark: SparkSession, path: str, rows: DataFrame, copies: Dat
         inc.write_table(new_rows, path, DATE_COL)
     else:
         replaced = target.join(applied, KEY, "left_semi").select(DATE_COL)
-        touched = new_rows.select(DATE_COL).unionByName(replaced).distinct()
-        kept = target.join(touched, DATE_COL, "left_semi").join(applied, KEY, "left_anti")
+        touched = inc.dates_of(new_rows.select(DATE_COL).unionByName(replaced), DATE_COL)
+        kept = target.filter(inc.on_dates(DATE_COL, touched)).join(applied, KEY, "left_anti")
         inc.replace_dates(spark, target, kept.unionByName(new_rows.select(*target.columns)), touched, path, DATE_COL)
     applied.write.mode("append").parquet(f"{path}-copies")
 
