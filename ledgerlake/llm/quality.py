@@ -3,8 +3,11 @@
 Rule statistics describe a text in a few numbers: its words, symbols, repeated
 lines and repeated phrases. Fixed base rules reject documents that are too short or
 repeat themselves. An isolation forest judges the rest: documents that random
-splits separate after few steps are unlike the others. Labelled documents set the
-path length below which a document goes, so that good ones stay.
+splits separate after few steps are unlike the others. The forest is grown on good
+documents, so a tree can't split on what none of them has, such as symbols; a document
+far outside the range of a tree's sample is separate from it before the first split.
+Labelled documents set the path length below which a document goes, so that good ones
+stay.
 """
 
 from __future__ import annotations
@@ -73,11 +76,17 @@ def statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 @dataclass
 class IsolationForest:
-    """Trees of random splits, stored level by level: node k has the children 2k + 1 and 2k + 2."""
+    """Trees of random splits, stored level by level: node k has the children 2k + 1 and 2k + 2.
+
+    `low` and `high` bound each feature in each tree: the range of its sample, and as
+    much again on either side, so that small samples don't shut out ordinary rows.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     depth: int
 
     @staticmethod
@@ -88,8 +97,12 @@ class IsolationForest:
         feature = np.zeros((trees, 2 ** (depth + 1)), np.int64)
         cut = np.full(feature.shape, np.inf)
         length = np.zeros(feature.shape)
+        lowest, highest = (np.full((trees, rows.shape[1]), x) for x in (-np.inf, np.inf))
         for tree in range(trees):
             own = rows[random.choice(len(rows), min(sample, len(rows)), replace=False)] if len(rows) else rows
+            if len(own):
+                width = own.max(0) - own.min(0)
+                lowest[tree], highest[tree] = own.min(0) - width, own.max(0) + width
             open_nodes = [(0, own, 0)]
             while open_nodes:
                 node, own, level = open_nodes.pop()
@@ -103,18 +116,21 @@ class IsolationForest:
                 feature[tree, node], cut[tree, node] = by, at
                 left = own[:, by] < at
                 open_nodes += [(2 * node + 1, own[left], level + 1), (2 * node + 2, own[~left], level + 1)]
-        return IsolationForest(feature, cut, length, depth)
+        return IsolationForest(feature, cut, length, lowest, highest, depth)
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean number of splits that separate each row; low values are anomalies."""
+        """Mean number of splits that separate each row; low values are anomalies.
+
+        A row outside the bounds of a tree needs no split there.
+        """
         total = np.zeros(len(rows))
         each = np.arange(len(rows))
-        for feature, cut, length in zip(self.feature, self.cut, self.length, strict=True):
+        for feature, cut, length, low, high in zip(self.feature, self.cut, self.length, self.low, self.high, strict=True):
             node = np.zeros(len(rows), np.int64)
             for _ in range(self.depth):
                 at = cut[node]
                 node = np.where(np.isinf(at), node, 2 * node + 1 + (rows[each, feature[node]] >= at))
-            total += length[node]
+            total += np.where(((rows >= low) & (rows <= high)).all(1), length[node], 0)
         return total / max(len(self.feature), 1)
 
 

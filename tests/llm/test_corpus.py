@@ -204,6 +204,23 @@ def test_models_on_held_out_documents(spark, documents):
     assert quality.judge(documents, quality.fit(nothing, marks)).count() == documents.count()
 
 
+def test_quality_rejects_what_no_good_document_has(spark):
+    """The texts with symbols are made up for the test; no good document has a symbol."""
+    pick = random.Random(3)
+    rows, labels = [], []
+    for i in range(800):
+        words = ["".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(pick.randint(80, 200))]
+        if bad := i % 8 == 0:
+            words = [w + pick.choice(["", "#", "$%"]) for w in words]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(not bad)))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    judged = quality.judge(corpus, quality.fit(corpus, marks.where("doc_id < 400"))).where("doc_id >= 400 and not base_failed").collect()
+    assert np.mean([r.kept for r in judged if r.doc_id % 8 == 0]) < 0.05
+    assert np.mean([r.kept for r in judged if r.doc_id % 8]) > 0.97
+
+
 def test_rule_statistics():
     text = "a b c a b c\nx # é\nx # é\n\n\nlast"
     found, _ = quality.statistics(pa.array([text, None, ""]))
