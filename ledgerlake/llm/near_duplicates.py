@@ -133,13 +133,16 @@ def _runs(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
 
 
 def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked members the smallest label that their group reaches, in place."""
+    """Give linked members the smallest label that their group reaches, in place.
+
+    Only roots (members that are their own label) get new labels. Members under one
+    root thus stay together, and links between them can be dropped.
+    """
     while len(a):
-        least = np.minimum(label[a], label[b])
-        np.minimum.at(label, label[a], least)
-        np.minimum.at(label, label[b], least)
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, b, least)
+        root_a, root_b = label[a], label[b]
+        least = np.minimum(root_a, root_b)
+        np.minimum.at(label, root_a, least)
+        np.minimum.at(label, root_b, least)
         while (label[label] != label).any():
             label[:] = label[label]
         open_links = label[a] != label[b]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import language, packing, quality, toxicity, training_order
 from ledgerlake.llm.contamination import find_contamination
-from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.near_duplicates import _joined, near_duplicates
 from ledgerlake.llm.repeated_passages import remove_repeats
 from ledgerlake.llm.shards import assign_shards
 from ledgerlake.llm.url_rules import UrlIndex, judge_urls
@@ -78,6 +78,38 @@ def test_near_duplicates_equal_brute_force(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def smallest_reached(n, links):
+    """The smallest member that each of n reaches, by passing labels on until nothing changes."""
+    label, before = list(range(n)), None
+    while label != before:
+        before = list(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_joined_keeps_every_link():
+    pick = random.Random(8)
+    chain = [1, 3, 5, 2, 6, 4, 0]
+    graphs = [(7, list(zip(chain, chain[1:])))]
+    graphs += [(n, [(pick.randrange(n), pick.randrange(n)) for _ in range(n * 9 // 10)]) for n in [5, 12, 40, 300] * 50]
+    for n, links in graphs:
+        at_once, in_parts = np.arange(n), np.arange(n)
+        a, b = np.array(links).T
+        _joined(at_once, a, b)
+        for k in range(0, len(a), 7):
+            _joined(in_parts, a[k : k + 7], b[k : k + 7])
+        assert list(at_once) == list(in_parts) == smallest_reached(n, links)
+
+
+def test_near_duplicates_follow_a_chain(spark):
+    """Seven revisions of one text, made up for the test: each is similar only to its neighbours in the chain."""
+    words = [f"w{k}" for k in range(400)]
+    rows = [(i, " ".join(words[25 * k : 25 * k + 200])) for k, i in enumerate([1, 3, 5, 2, 6, 4, 0])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0} and [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_contamination_equals_brute_force(spark, documents, monkeypatch):
     monkeypatch.setattr("ledgerlake.llm.contamination.BLOCK_BYTES", 300)  # several passes
     items = [(1, texts()[7][:150]), (2, "One"), (3, None), (4, "?!"), (5, texts()[-1][500:900]), (5, "never seen words")]
