@@ -24,10 +24,29 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.judge(docs, model).where("kept").select(docs.columns)
 
 
+def _tell_apart(docs: DataFrame) -> DataFrame:
+    """Add `_key`, one for each text under an id: the doc_id, or a hash of id and text for further texts."""
+    text = F.xxhash64("text")
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
+    shared = texts.where("_first <> _last").drop("_last").checkpoint()
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    return docs.join(shared, "doc_id", "left").withColumn("_key", F.when(F.col("_first") != text, further).otherwise(F.col("doc_id")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near duplicates, once.
+
+    Different texts under one doc_id are judged as documents of their own; only equal
+    ones count as the same document. Documents without a doc_id all stay.
+    """
+    work_dir(spark)
+    named = _tell_apart(docs.where("doc_id is not null"))
+    judged = near_duplicates(named.select(F.col("_key").alias("doc_id"), "text"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    once = named.join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
+    return once.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import language, packing, quality, toxicity, training_order
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.near_duplicates import _joined, near_duplicates
@@ -110,6 +111,17 @@ def test_near_duplicates_follow_a_chain(spark):
     assert {r.component_id for r in got} == {0} and [r.doc_id for r in got if r.kept] == [0]
 
 
+def test_near_duplicate_stage_keeps_texts_without_an_id_of_their_own(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(50)) for x in "abc")
+    unique = [(1, a), (2, a + " more"), (3, b), (3, b), (4, None), (None, a), (None, a), (None, c), (None, None)]
+    shared = [(5, c), (5, a + " end"), (5, "other words"), (5, "other words")]
+    kept = [(1, a), (3, b), (4, None), (None, a), (None, a), (None, c), (None, None)]
+    for rows, expected in ((unique, kept), (unique + shared, [*kept, (5, c), (5, "other words")])):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+        assert Counter(map(tuple, got)) == Counter(expected)
+
+
 def test_contamination_equals_brute_force(spark, documents, monkeypatch):
     monkeypatch.setattr("ledgerlake.llm.contamination.BLOCK_BYTES", 300)  # several passes
     items = [(1, texts()[7][:150]), (2, "One"), (3, None), (4, "?!"), (5, texts()[-1][500:900]), (5, "never seen words")]
