@@ -3,12 +3,12 @@
 The suffixes of all texts (from each word to the text's end) are spread over the
 cluster by their first words. How many words depends on the suffix: a prefix that too
 many suffixes share is extended, from 1 word to 2, 4, 8 and 13. Each group of
-prefixes fits in memory. Within it, sorting suffixes by the path of their first 13
-words gives the subtree down to that depth; a path that several suffixes take is an
-inner node, a passage that occurs more than once. Every document but the one with the
-smallest doc_id learns which of its 13-word windows pass such a node.
+prefixes fits in memory. Within it, suffixes are matched by a hash of their first 13
+words, their path. No tree is built: only passages of that length count, and longer
+ones are covered by their windows. Every document but the one with the smallest doc_id
+learns which of its 13-word windows occur more than once.
 
-Before suffixes travel, each batch of texts builds its own subtree: a passage is sent
+Before suffixes travel, each batch of texts matches its own: a passage is sent
 once a batch, however often it occurs there, so copies don't pile up in one group.
 Words travel as hashes; two different passages are taken for one with a chance of
 n^2 / 2^65 among n windows.
