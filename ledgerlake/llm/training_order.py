@@ -5,9 +5,9 @@ keyed Feistel network permutes their numbers: it mixes the halves of a number wi
 each other, so it maps a square of numbers onto itself, and a number that lands beyond
 the last sequence is mixed again until it falls inside. So each sequence gets a slot of
 its own without a shuffle of all of them in one place, and the same key gives the same
-order again. Slots are written in ranges, one shard each, and every row has the same
-number of bytes: a reader finds slot n in shard n // slots_per_shard and goes on from
-there in order.
+order again. Slots are written in ranges, one shard each, as compressed Parquet: a
+reader finds slot n in shard n // slots_per_shard by its number, not by a byte position,
+and goes on from there in order.
 """
 
 from __future__ import annotations
@@ -125,5 +125,5 @@ def write_training_order(sequences: DataFrame, path: str, key: int, slots_per_sh
 
 
 def read_from(spark: SparkSession, path: str, slot: int, slots_per_shard: int) -> DataFrame:
-    """The sequences from `slot` on; earlier shards aren't opened."""
-    return spark.read.parquet(path).where((F.col("shard") >= slot // slots_per_shard) & (F.col("slot") >= slot))
+    """The sequences from `slot` on, in order; earlier shards aren't opened."""
+    return spark.read.parquet(path).where((F.col("shard") >= slot // slots_per_shard) & (F.col("slot") >= slot)).orderBy("slot")

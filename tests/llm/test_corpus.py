@@ -210,6 +210,7 @@ def test_tokens_survive_the_training_order(spark, tmp_path):
     assert {i for r in out for i in r.doc_ids} == set(range(61))
     later = training_order.read_from(spark, str(tmp_path / "order"), 10, 8)
     assert later.count() == len(out) - 10
+    assert [r.slot for r in later.collect()] == list(range(10, len(out)))
     pieces = packing.cut_pieces(documents, word_tokenizer_definition(), 16, 5).drop("ids").checkpoint()
     places = defaultdict(list)
     for r in packing.pack(pieces, 16).collect():
