@@ -20,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum((F.xxhash64("a", "b") % 1_000_003).cast("long")), F.sum("b").cast("string")).first()
+        # Sums of small hashes: ids themselves may be too large to add up.
+        state = edges.agg(F.count("*"), *(F.sum(F.xxhash64(*ends) % 1_000_003) for ends in (("a", "b"), ("b", "a")))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
         before = state

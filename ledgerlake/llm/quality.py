@@ -23,7 +23,7 @@ from ledgerlake.llm.samples import even_sample
 from ledgerlake.llm.words import SPACE, Words, annotate, covered, inner_starts, mix, repeated, sequences
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-VERDICT = f"{STATISTICS}, base_failed boolean, path_length double, kept boolean"
+VERDICT = f"{STATISTICS}, base_failed boolean, kept boolean, path_length double"
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
@@ -172,7 +172,7 @@ def fit(documents: DataFrame, labels: DataFrame, each: int = 4000, good_loss: fl
     if not good.any():
         return QualityModel(IsolationForest.fit(features[:0]), -np.inf)
     forest = IsolationForest.fit(features[good])
-    return QualityModel(forest, float(np.quantile(forest.path_lengths(features[good]), good_loss)))
+    return QualityModel(forest, float(np.quantile(forest.path_lengths(features[good]), good_loss, method="lower")))
 
 
 def judge(documents: DataFrame, model: QualityModel, keep: list[str] | None = None) -> DataFrame:

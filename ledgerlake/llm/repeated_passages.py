@@ -127,7 +127,7 @@ def _repeated_windows(documents: DataFrame, table: dict[int, np.ndarray], groups
     """The windows of each document that also start in one with a smaller id, packed by `_owner_part`."""
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=4 << 20):  # copies in a batch are sent once
             words = Words(batch.column("text"))
             hashes, starts = words.hashes(), inner_starts(words, WINDOW)
             paths = sequences(hashes, WINDOW)[starts]
@@ -155,12 +155,13 @@ def _repeated_windows(documents: DataFrame, table: dict[int, np.ndarray], groups
     return grown.groupBy("part").applyInArrow(subtree, _PACKED_SQL)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Drop every word that lies in a 13-word window which also starts in a document with a smaller doc_id.
 
     All windows are judged on the texts as they come in. Adds n_words and n_removed,
     and puts the kept words, joined by one space, into kept_text (null if the text is
-    null); input columns of these names are replaced. Texts of fewer than 13 words stay
+    null); input columns of these names are replaced. With `keep_layout`, kept_text is
+    the text with each removed word and the white space after it cut out. Texts of fewer than 13 words stay
     whole. Documents without an id come after all others. Rows with the same doc_id
     never make each other's words go.
     """
@@ -181,7 +182,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             ids = np.asarray(batch.column("doc_id").cast(pa.int64()).fill_null(_NO_ID)).astype(np.uint64)
             keys = sequences(words.hashes(), WINDOW)[starts] ^ mix(ids)[words.text_of()[starts]]
             removed = covered(starts[np.isin(keys, gone)], WINDOW, len(words))
-            data, offsets = words.joined(~removed)
+            data, offsets = words.without(removed) if keep_layout else words.joined(~removed)
             kept = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(bytes(data)))
             kept = pc.if_else(batch.column("text").is_valid(), kept.cast(pa.string()), None)
             columns = [*(batch.column(n) for n in names), pa.array(words.counts), pa.array(words.count_words(removed)), kept]

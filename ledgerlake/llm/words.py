@@ -12,7 +12,6 @@ and word sequences up to a chance of about n^2 / 2^65 among n distinct ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +45,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
+_STEP = 1 << 11
+
+
+def _tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables: base^i for i < _STEP, and base^(_STEP * k) up to `size`; products give every power modulo 2^64."""
     out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        steps = np.full(size, base, np.uint64)
+    for factor, n in ((base, _STEP), (pow(base, _STEP, 2**64), size // _STEP + 1)):
+        steps = np.full(n, factor, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
     return out[0], out[1]
@@ -92,12 +93,17 @@ class Words:
         """One 64-bit hash for the bytes of each span."""
         if not len(start):
             return np.zeros(0, np.uint64)
-        up, down = _powers(1 << max(16, int(len(self.data)).bit_length()))
         if self._sums is None:
+            low, high = _tables(_BASE, len(self.data))
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_BYTE[self.data] * up[: len(self.data)], out=self._sums[1:])
+            inner = self._sums[1:]
+            np.take(_BYTE, self.data, out=inner, mode="clip")
+            inner *= np.multiply.outer(high, low).reshape(-1)[: len(inner)]
+            np.cumsum(inner, out=inner)
         total = self._sums[end] - self._sums[start]
-        total *= down[start]
+        low, high = _tables(pow(_BASE, -1, 2**64), len(self.data))
+        total *= low[start % _STEP]
+        total *= high[start // _STEP]
         total += (end - start).astype(np.uint64)
         return mix(total)
 
@@ -133,6 +139,16 @@ class Words:
         offsets = np.concatenate([[0], np.cumsum(take)])[self.offsets]
         return memoryview(data[take]), offsets
 
+    def without(self, gone: np.ndarray) -> tuple[memoryview, np.ndarray]:
+        """The texts less the words marked in `gone` and the white space after each: bytes and each text's offsets."""
+        stop = np.append(self.start[1:], len(self.data))
+        stop[self.first[1:][self.counts > 0] - 1] = self.offsets[1:][self.counts > 0]
+        change = np.zeros(len(self.data) + 1, np.int8)
+        change[self.start[gone]] += 1
+        change[stop[gone]] -= 1  # spans never share an end, and a span that starts there has been added
+        take = np.cumsum(change[:-1], dtype=np.int8) == 0
+        return memoryview(self.data[take]), np.concatenate([[0], np.cumsum(take)])[self.offsets]
+
 
 def sequences(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every run of `size` consecutive words; run i starts at word i."""
@@ -170,7 +186,7 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `most` bytes of text, or one longer text."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
