@@ -6,6 +6,8 @@ next begins. Run the whole pipeline with `run`, or single stages by their functi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,21 @@ from ledgerlake.llm.repeated_passages import remove_repeats
 from ledgerlake.sources.tables import read_table
 
 
+def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that adds columns, out of reach of the documents' own columns of the same names."""
+    own = {c: c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    result = operator(docs.select(*(F.col(c).alias(name) for c, name in own.items())))
+    return result.select(*(F.col(name).alias(c) for c, name in own.items()))
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules and the isolation forest."""
+    """Keep documents that pass the quality rules and the isolation forest.
+
+    Null and blank texts have no words, so they go. Documents without an id are judged
+    like all others; repeated rows stay or go together.
+    """
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.judge(docs, model).where("kept").select(docs.columns)
+    return _with_own_columns(docs, lambda own: quality.judge(own, model).where("kept"))
 
 
 def _tell_apart(docs: DataFrame) -> DataFrame:
@@ -50,20 +63,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages that earlier documents hold; documents left without a word go."""
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    left = remove_repeats(docs).where("n_words > n_removed").withColumn("text", text)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Take out passages that earlier documents hold; documents left without a word go.
+
+    The rest of a text keeps its line breaks. Null and blank texts have no words, so
+    they go. Documents without an id come after all others. n_chars, if there is such
+    a column, is set anew.
+    """
+
+    def cut(own: DataFrame) -> DataFrame:
+        text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+        return remove_repeats(own, keep_layout=True).where("n_words > n_removed").withColumn("text", text)
+
+    left = _with_own_columns(docs, cut)
+    return left.withColumn("n_chars", F.length("text").cast(left.schema["n_chars"].dataType)) if "n_chars" in left.columns else left
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark passages to speak of."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~is_contaminated()).select(docs.columns)
+    """Keep documents that hold no benchmark passages to speak of.
+
+    Null and blank texts hold none, so they stay.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _with_own_columns(docs, lambda own: find_contamination(own, benchmark).where(~is_contaminated()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
+    """Place every document in training sequences: one row for each piece of at most SEQUENCE_TOKENS tokens.
+
+    A null or blank text is a piece that holds only the token which ends a document.
+    """
     work_dir(spark)
     pieces = packing.cut_pieces(docs, tokenizer_definition(), SEQUENCE_TOKENS)
     return packing.pack(pieces.drop("ids").checkpoint(), SEQUENCE_TOKENS)
