@@ -31,20 +31,20 @@ WINDOW = 13
 DEPTHS = (1, 2, 4, 8)
 #: A prefix is extended if more than one in so many suffixes has it; the table of such prefixes is bounded by it.
 SHARE = 1 << 14
-#: Suffixes of a group.
-SUFFIXES = 2_000_000
+#: Suffixes of a group, and bytes of text that are judged together.
+SUFFIXES, TEXT_BYTES = 2_000_000, 32 << 20
 _NO_ID = np.iinfo(np.int64).max
 _PRIME = 2_147_483_647
 
 
-def _frequent_prefixes(documents: DataFrame) -> tuple[dict[int, np.ndarray], int]:
-    """The prefixes to extend, by their number of words, and the number of suffixes."""
+def _frequent_prefixes(documents: DataFrame) -> tuple[dict[int, np.ndarray], int, int]:
+    """The prefixes to extend, by their number of words, the number of suffixes, and the bytes of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"))
             hashes, starts = words.hashes(), inner_starts(words, WINDOW)
-            depth, prefix, count = [0], [np.zeros(1, np.uint64)], [np.array([len(starts)])]
+            depth, prefix, count = [-1, 0], [np.zeros(1, np.uint64)] * 2, [np.array([len(words.data)]), np.array([len(starts)])]
             limit = max(len(starts) // SHARE, 1)
             for d in DEPTHS:
                 keys = sequences(hashes, d)[starts]
@@ -60,12 +60,12 @@ def _frequent_prefixes(documents: DataFrame) -> tuple[dict[int, np.ndarray], int
             )
 
     counts = documents.select("text").mapInArrow(run, "depth long, prefix long, n long").groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
-    total = F.sum(F.when(F.col("depth") == 0, F.col("n")))
     counts = counts.checkpoint()
-    suffixes = counts.agg(total).first()[0] or 0
+    totals = {r.depth: r.n for r in counts.where("depth <= 0").collect()}
+    size, suffixes = totals.get(-1, 0), totals.get(0, 0)
     rows = counts.where((F.col("depth") > 0) & (F.col("n") > suffixes // SHARE)).collect()
     table = {d: np.sort(np.array([r.prefix for r in rows if r.depth == d], np.int64).view(np.uint64)) for d in DEPTHS}
-    return table, suffixes
+    return table, suffixes, size
 
 
 def _groups(hashes: np.ndarray, starts: np.ndarray, paths: np.ndarray, table: dict[int, np.ndarray], groups: int) -> np.ndarray:
@@ -165,8 +165,8 @@ def remove_repeats(documents: DataFrame, keep_layout: bool = False) -> DataFrame
     whole. Documents without an id come after all others. Rows with the same doc_id
     never make each other's words go.
     """
-    table, suffixes = _frequent_prefixes(documents)
-    groups = max(suffixes // SUFFIXES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    table, suffixes, size = _frequent_prefixes(documents)
+    groups = max(suffixes // SUFFIXES + 1, size // TEXT_BYTES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = _repeated_windows(documents, table, groups)
     taken = documents.drop("n_words", "n_removed", "kept_text").withColumn("_part", _document_part(groups))
     names = [c for c in taken.columns if c != "_part"]

@@ -25,7 +25,7 @@ def test_variants_equal_plain_python(spark, monkeypatch, per_index):
     words = ["".join(pick.choices("abÀé", k=pick.randint(4, 9))) for _ in range(150)]
     words += ["letters" * 40, "letters" * 40 + "s", "aaaaaa", "aaaaaaa", "aaaaa", "Straße", "strasse", "Étage", "étage"]
     texts = [pick.choice(", \n-9").join(pick.choices(words, k=40)) for _ in range(120)]
-    texts += [None, "", "12 .", texts[0], "bbbbb " * 3, "bbbbbb " * 9, "bbbbbbb " * 50, ("letters" * 40 + " ") * 30]
+    texts += [None, "", "12 .", texts[0], "zzzzz " * 3, "zzzzzz " * 9, "zzzzzzz " * 50, ("letters" * 40 + " ") * 30]
     counts = Counter()
     for text in texts:
         lower = (text or "").translate({c: c + 32 for c in range(65, 91)})
