@@ -21,11 +21,12 @@ from ledgerlake.model import LedgerModel
 from ledgerlake.operators import incremental as inc
 from ledgerlake.operators import quality as q
 from ledgerlake.operators.silver import SILVER_EVENT_COLUMNS, dedupe_updates, explode_events, silver_updates as build_silver_updates
-from ledgerlake.plans import reports
+from ledgerlake.plans import accounts, reports
+from ledgerlake.plans.ancestry import event_ancestry as solve_ancestry
 from ledgerlake.plans.common import public
-from ledgerlake.plans.refresh import refresh
+from ledgerlake.plans.refresh import UNPUBLISHED, refresh
 from ledgerlake.plans.valued import DIRECTIONS
-from ledgerlake.sources import cursors, pages, registry
+from ledgerlake.sources import catch_up, cursors, pages, registry
 from ledgerlake.sources.tables import LedgerSources
 from ledgerlake.streaming import feed as stream_feed
 
@@ -51,10 +52,9 @@ def silver_events(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_
 
 # --------------------------------------------------------------- gold
 
-def _gold(name: str, columns: tuple[str, ...] | None = None, drop: tuple[str, ...] = ()):
+def _gold(name: str):
     def job(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None) -> DataFrame:
-        table = public(getattr(_model(spark, data_dir, ctx, warehouse), name)).drop(*drop)
-        return table.select(*columns) if columns else table
+        return public(getattr(_model(spark, data_dir, ctx, warehouse), name)).drop(*UNPUBLISHED.get(name, ()))
 
     job.__name__ = name
     job.__doc__ = (_table_doc(name) or f"The {name} table") + " Over the whole feed; payload columns left out."
@@ -84,21 +84,15 @@ fact_app_reward_coupons = _gold("fact_app_reward_coupons")
 fact_app_rewards = _gold("fact_app_rewards")
 fact_round_opens = _gold("fact_round_opens")
 fact_round_closes = _gold("fact_round_closes")
-amulet_lock_lifecycle = _gold("amulet_lock_lifecycle", drop=("created_at", "signatories", "observers"))
+amulet_lock_lifecycle = _gold("amulet_lock_lifecycle")
 token_transfers_usd = _gold("token_transfers_usd")
-# The published exchange-flow columns; the stored table also carries every priced-transfer column.
-CEX_FLOW_COLUMNS = (
-    "update_id", "migration_id", "record_time", "effective_at", "event_id", "event_index", "choice", "output_index",
-    "sender", "receiver", "amount", "amount_usd", "price", "exchange_name", "direction",
-    "inter_exchange_transfer_receiving_exchange",
-)
-cex_flows = _gold("cex_flows", CEX_FLOW_COLUMNS)
+cex_flows = _gold("cex_flows")
 prices_hourly = _gold("prices_hourly")
 asset_metadata = _gold("asset_metadata")
 dim_labels = _gold("dim_labels")
 validator_onboarding_requests = _gold("validator_onboarding_requests")
 validator_onboarding_events = _gold("validator_onboarding_events")
-onboarding_request_expirations = _gold("onboarding_request_expirations", drop=("exercise_result",))
+onboarding_request_expirations = _gold("onboarding_request_expirations")
 validator_offboarding_events = _gold("validator_offboarding_events")
 validator_activity = _gold("validator_activity")
 validator_rewards = _gold("fact_validator_rewards")
@@ -151,10 +145,23 @@ onboarding_funnel_monthly = _report(
 vote_participation_by_sv = _report(reports.vote_participation_by_sv, "votes_cast")
 governance_outcomes_by_action = _report(reports.governance_outcomes_by_action, "vote_results")
 ingest_lag = _report(reports.ingest_lag, "feed_status", "fact_round_opens")
+validator_uptime = _report(reports.validator_uptime, "validator_activity")
+proposal_lifecycle = _report(reports.proposal_lifecycle, "vote_requests", "votes_cast", "vote_results")
+app_earnings_monthly = _report(accounts.app_earnings_monthly, "fact_app_reward_coupons", "fact_round_opens", "fact_app_rewards")
+exchange_fund_trace = _report(accounts.exchange_fund_trace, "fact_transfers", "dim_labels")
+event_ancestry = _report(solve_ancestry, "fact_events")
 late_arrival_report = _report(reports.late_arrival_report, "raw")
 duplicate_deliveries = _report(reports.duplicate_deliveries, "raw")
 
 
+def party_statements(
+    spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Account statements of all parties, stored (at ``path``) so that one party's lines are found without reading the rest."""
+    statements = accounts.party_statements(_model(spark, data_dir, ctx, warehouse).fact_transfers)
+    return accounts.write_statements(spark, statements, path or fresh_path(spark, "party_statements"))
+
+
 # ------------------------------------------------------------- ingest
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, raw_table: str | None = None) -> DataFrame:
@@ -188,6 +195,13 @@ def updates_after(spark: SparkSession, data_dir: str, cursor: tuple[int, dt.date
     return cursors.updates_after(archive, cursor[0], cursor[1])
 
 
+def catch_up_ingest(spark: SparkSession, data_dir: str, raw_table: str | None = None) -> DataFrame:
+    """Ingest from the archive, each run from the raw table's own cursor, until a run brings nothing new."""
+    path = raw_table or fresh_path(spark, "caught_up_updates")
+    archive = pages.update_archive(LedgerSources(spark, data_dir).feed_pages).checkpoint()
+    return catch_up.catch_up(spark, archive, path)
+
+
 # Day of the documented example backfill.
 EXAMPLE_BACKFILL_DAY = dt.date(2025, 11, 5)
 
@@ -299,7 +313,21 @@ def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Build every silver and gold table into a new warehouse folder; one row per table written."""
-    return refresh(spark, data_dir, fresh_path(spark, "warehouse"), ctx)
+    return refresh(spark, data_dir, fresh_path(spark, "warehouse"), ctx).drop("new_rows")
+
+
+# Load times up to which the runs of the documented schedule see the sources.
+SCHEDULE = (dt.datetime(2025, 10, 1), FIRST_RUN, SECOND_RUN)
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str, schedule: tuple[dt.datetime, ...] = SCHEDULE) -> DataFrame:
+    """Keep one warehouse current over successive runs; rows and new rows of every table after each run."""
+    warehouse = fresh_path(spark, "warehouse")
+    runs = []
+    for number, at in enumerate(schedule, 1):
+        tables = refresh(spark, data_dir, warehouse, DEFAULT_CONTEXT.at(at), loaded_before=at).collect()
+        runs += [(number, t.table, t.rows, t.new_rows) for t in tables]
+    return spark.createDataFrame(runs, "run int, table string, rows bigint, new_rows bigint")
 
 
 # ------------------------------------------------------------ streams

@@ -8,6 +8,7 @@ DataFrame; nothing runs until an action or a write.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,11 @@ class LedgerModel:
         ctx: RunContext = DEFAULT_CONTEXT,
         raw: DataFrame | None = None,
         events: DataFrame | None = None,
+        loaded_before: dt.datetime | None = None,
     ):
         self.spark = spark
         self.ctx = ctx
-        self.sources = LedgerSources(spark, data_dir) if data_dir else None
+        self.sources = LedgerSources(spark, data_dir, loaded_before) if data_dir else None
         self._raw = raw
         self._events = events
 
@@ -43,16 +45,15 @@ class LedgerModel:
         """A model whose stored tables are read from a refreshed warehouse.
 
         Every table the refresh wrote is read from its Parquet folder (filters
-        and column pruning reach those scans); views such as the lifecycles and
-        exchange flows are computed from the stored tables.
+        and column pruning reach those scans). The statuses in the lifecycles are
+        those of the instant that the refresh was given.
         """
         from ledgerlake.operators.incremental import read_if_exists
 
         model = cls(spark, data_dir, ctx)
-        stored = ["silver_updates", "silver_events", "token_transfers_usd", "prices_hourly", "asset_metadata", "dim_labels"]
-        from ledgerlake.plans.refresh import CATALOG
+        from ledgerlake.plans.refresh import CATALOG, DERIVED
 
-        stored += [spec.name for spec in CATALOG]
+        stored = ["silver_updates", "silver_events", *(spec.name for spec in CATALOG), *DERIVED]
         for name in stored:
             table = read_if_exists(spark, f"{warehouse.rstrip('/')}/{name}")
             if table is None:

@@ -12,6 +12,7 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,6 +143,8 @@ def upsert_in_range(
 
     Returns ``(merged_partitions, whole_table)``: the rows of the date range
     after the merge (to overwrite just those partitions) and the full result.
+    All old rows with a batch key make way for all batch rows with it, however many
+    there are on either side; the ``preserve`` columns keep their least old value.
     A key present in the target only outside the range is inserted again.
     """
     lo, hi = bounds if bounds is not None else date_range(batch, date_col)
@@ -149,7 +152,12 @@ def upsert_in_range(
         return batch.limit(0), target
     inside = target.filter(in_range(F.col(date_col), lo, hi))
     outside = target.filter(~in_range(F.col(date_col), lo, hi) | F.col(date_col).isNull())
-    merged = upsert(inside, batch, keys, preserve)
+    kept = [c for c in preserve if c in target.columns and c in batch.columns]
+    old = inside.groupBy(*keys).agg(F.lit(True).alias("_known"), *(F.min(c).alias(f"_old_{c}") for c in kept))
+    new = batch.join(old, keys, "left").select(
+        *(F.when(F.col("_known"), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) if c in kept else F.col(c) for c in batch.columns)
+    )
+    merged = inside.join(batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns).unionByName(new, allowMissingColumns=True)
     return merged, outside.unionByName(merged, allowMissingColumns=True)
 
 
@@ -183,10 +191,32 @@ def apply_tombstones(target: DataFrame, source: DataFrame, key: str, flag: str)
 
 
 def append_new_columns(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert where the batch may carry new columns: they are added (NULL in old rows), none dropped."""
+    """Upsert where the batch may carry new columns: they are added (NULL in old rows), none dropped.
+
+    Like any upsert it refuses a batch that repeats a key.
+    """
+    assert_unique_keys(batch, keys)
     return upsert(target, batch, keys)
 
 
+#: Called with a table's old and new rows on the dates that are about to be written.
+Observer = Callable[[DataFrame | None, DataFrame], None]
+
+
+def count_new(old: DataFrame | None, new: DataFrame, columns: list[str]) -> int:
+    """Rows of ``new`` that ``old`` doesn't hold, compared on ``columns``; of a repeated row only the surplus counts."""
+    if old is None:
+        return new.count()
+
+    def prints(df: DataFrame) -> DataFrame:
+        values = [*(F.col(c) for c in columns), *(F.col(c).isNull() for c in columns)]
+        return df.select(F.xxhash64(*values).alias("a"), F.hash(*values).alias("b"))
+
+    added = prints(new).withColumn("n", F.lit(1)).union(prints(old).withColumn("n", F.lit(-1)))
+    surplus = added.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
+    return surplus.agg(F.sum("n")).first()[0] or 0
+
+
 # -------------------------------------------------------------------- writes
 
 def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -247,6 +277,7 @@ def replace_table(
     partition_col: str | None = None,
     sort_by: list[str] | None = None,
     shuffle: bool = True,
+    observe: Observer | None = None,
 ) -> DataFrame:
     """Write ``df`` over ``path``, which ``df`` may itself read; returns the new table.
 
@@ -256,6 +287,8 @@ def replace_table(
     """
     work_dir(spark)
     staged = df.checkpoint(eager=True)
+    if observe is not None:
+        observe(read_if_exists(spark, path), staged)
     write_table(staged, path, partition_col, sort_by, shuffle=True)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -268,6 +301,7 @@ def replace_dates(
     path: str,
     date_col: str,
     sort_by: list[str] | None = None,
+    observe: Observer | None = None,
 ) -> DataFrame:
     """Write ``merged`` in place of the given dates of the table at ``path``; returns the new table.
 
@@ -277,6 +311,8 @@ def replace_dates(
     work_dir(spark)
     staged = merged.checkpoint()
     held = dates_of(staged, date_col)
+    if observe is not None:
+        observe(target.filter(on_dates(date_col, dates | held)), staged)
     if dates - held:
         rest = target.filter(~on_dates(date_col, dates | held))
         return replace_table(spark, rest.unionByName(staged, allowMissingColumns=True), path, date_col, sort_by)
@@ -326,28 +362,37 @@ def replace_groups(
     partition_col: str,
     sort_by: list[str] | None = None,
     target: DataFrame | None = None,
+    within: set | None = None,
+    keep_first: bool = True,
+    observe: Observer | None = None,
 ) -> DataFrame:
     """Replace all rows of the ``changed`` groups by the batch, whatever dates they lie on.
 
     ``changed`` holds each group's ``group`` columns once; a group without rows in
     the batch disappears. Rows found again by ``keys`` keep the
-    ``inserted_timestamp`` they were first stored with. Old rows are found by
-    reading the key and date columns alone, and only dates that lose or gain
-    rows are written anew.
+    ``inserted_timestamp`` they were first stored with, unless ``keep_first`` is off.
+    Old rows are found by reading the key and date columns alone, on the dates
+    ``within`` if the caller knows them, and only dates that lose or gain rows are
+    written anew.
     """
     target = target if target is not None else read_if_exists(spark, path)
     if target is None:
+        if observe is not None:
+            observe(None, batch)
         write_table(batch, path, partition_col, sort_by)
         return spark.read.schema(batch.schema).parquet(path)
-    old = join_groups(target, changed, group, "left_semi")
+    near = target if within is None else target.filter(on_dates(partition_col, within))
+    old = join_groups(near, changed, group, "left_semi")
     dates = dates_of(old.select(partition_col).union(batch.select(partition_col)), partition_col)
     if not dates:
         return target
-    first = old.filter(on_dates(partition_col, dates)).groupBy(*keys).agg(F.min("inserted_timestamp").alias("_first"))
-    new = batch.join(first, keys, "left").withColumn("inserted_timestamp", F.coalesce("_first", "inserted_timestamp"))
+    new = batch
+    if keep_first:
+        first = old.filter(on_dates(partition_col, dates)).groupBy(*keys).agg(F.min("inserted_timestamp").alias("_first"))
+        new = batch.join(first, keys, "left").withColumn("inserted_timestamp", F.coalesce("_first", "inserted_timestamp"))
     kept = join_groups(target.filter(on_dates(partition_col, dates)), changed, group, "left_anti")
     merged = kept.unionByName(new.select(*batch.columns), allowMissingColumns=True)
-    return replace_dates(spark, target, merged, dates, path, partition_col, sort_by)
+    return replace_dates(spark, target, merged, dates, path, partition_col, sort_by, observe)
 
 
 def merge_into_range(
@@ -363,7 +408,9 @@ def merge_into_range(
 ) -> DataFrame:
     """Date-bounded upsert that rewrites only the partitions in the batch's date range.
 
-    Undated target rows stay as they are; undated batch rows are added to them.
+    Undated target rows stay as they are; undated batch rows are added to them. A key
+    may be repeated on either side (see :func:`upsert_in_range`), so a merge can be
+    run again without changing anything.
     """
     target = target if target is not None else read_if_exists(spark, path)
     if target is None:
@@ -372,7 +419,6 @@ def merge_into_range(
     lo, hi = date_range(batch, partition_col)
     if lo is None:
         return target
-    assert_unique_keys(batch, keys)
     merged, _ = upsert_in_range(target, batch, keys, partition_col, preserve, bounds=(lo, hi))
     undated = F.col(partition_col).isNull()
     merged = merged.unionByName(target.filter(undated), allowMissingColumns=True)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.exact import dec_sum
-from ledgerlake.functions.timefmt import hour_floor
+from ledgerlake.context import DEFAULT_CONTEXT, RunContext
+from ledgerlake.functions.exact import dec_sum, midnights_between
+from ledgerlake.functions.timefmt import hour_floor, ts_lit
+from ledgerlake.operators.silver import latest_per_key
 from ledgerlake.plans.common import CREATED, EXERCISED
 from ledgerlake.plans.governance import REQUEST_VOTE
 
@@ -402,3 +404,66 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
         F.max("inserted_timestamp").alias("last_inserted"),
     ).filter(F.col("n_deliveries") > 1)
 
+
+def validator_uptime(activity: DataFrame) -> DataFrame:
+    """Per validator: days with a report since its first one, and its longest run of days without any.
+
+    A validator that has gone silent has an outage that still runs, up to the last day of
+    the feed. Reports are reduced to one row per validator and day before days are compared.
+    """
+    days = activity.where(F.col("validator_party").isNotNull()).select("validator_party", day_of().alias("day")).distinct()
+    last = activity.agg(F.max(day_of()).alias("last_feed_day"))
+    following = F.lead("day").over(Window.partitionBy("validator_party").orderBy("day"))
+    days = days.crossJoin(F.broadcast(last)).withColumn("_next", F.coalesce(following, F.date_add("last_feed_day", 1)))
+    silent = (F.datediff("_next", "day") - 1).cast("bigint")
+    outage = F.max(F.when(silent > 0, F.struct(silent.alias("days"), F.date_add("day", 1).alias("start"))))
+    found = days.groupBy("validator_party").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        (F.datediff(F.max("last_feed_day"), F.min("day")) + 1).cast("bigint").alias("n_days"),
+        F.count("*").alias("n_active_days"),
+        outage.alias("_outage"),
+    )
+    return found.select(
+        "validator_party", "first_day", "last_day", "n_days", "n_active_days",
+        (F.col("n_active_days") / F.col("n_days")).alias("uptime"),
+        F.coalesce("_outage.days", F.lit(0).cast("bigint")).alias("longest_outage_days"),
+        F.col("_outage.start").alias("longest_outage_start"),
+    )
+
+
+def proposal_lifecycle(requests: DataFrame, ballots: DataFrame, results: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Each governance proposal with its current tally, outcome and status as of ``ctx.as_of``.
+
+    Of a voter's ballots on a proposal only the latest counts. A proposal without a
+    result is overdue once its time to vote is over.
+    """
+    as_of = ts_lit(ctx.as_of)
+    asked = latest_per_key(
+        requests.where(F.col("vote_request_cid").isNotNull()), ["vote_request_cid"],
+        [F.asc("effective_at"), F.desc("migration_id"), F.desc("update_id")],
+    )
+    timeout = F.make_dt_interval(secs=(F.col("vote_timeout_microseconds").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    asked = asked.select(
+        "vote_request_cid", "requester", "action", "dso_action", "amulet_rules_action",
+        F.col("effective_at").alias("requested_at"), (F.col("effective_at") + timeout).alias("vote_before"),
+    )
+    counted = latest_per_key(
+        ballots.where(F.col("sv").isNotNull() & F.col("tracking_cid").isNotNull()), ["tracking_cid", "sv"],
+        [F.desc("effective_at"), F.desc("event_id"), F.desc("migration_id")],
+    )
+    tally = counted.groupBy(F.col("tracking_cid").alias("vote_request_cid")).agg(
+        F.count("*").alias("n_voters"), _count_if(F.col("accept")).alias("n_accept"), _count_if(~F.col("accept")).alias("n_reject"),
+    )
+    closed = latest_per_key(
+        results.withColumn("vote_request_cid", F.coalesce("tracking_cid", "request_cid")), ["vote_request_cid"],
+        [F.asc_nulls_last("completed_at"), F.asc("event_id"), F.desc("migration_id")],
+    ).select("vote_request_cid", "outcome", F.col("completed_at").alias("closed_at"), F.lit(True).alias("_closed"))
+    none = F.lit(0).cast("bigint")
+    return asked.join(tally, "vote_request_cid", "left").join(closed, "vote_request_cid", "left").select(
+        *asked.columns,
+        *(F.coalesce(c, none).alias(c) for c in ("n_voters", "n_accept", "n_reject")),
+        "outcome", "closed_at",
+        F.when(F.col("_closed"), "closed").when(F.col("vote_before") < as_of, "overdue").otherwise("open").alias("status"),
+        midnights_between("requested_at", F.coalesce(F.col("closed_at"), as_of)).alias("days_open"),
+    )

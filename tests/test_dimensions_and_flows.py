@@ -17,7 +17,7 @@ LABEL_SCHEMA = ("blockchain string, address string, creator string, label_type s
 TRANSFER_SCHEMA = ("update_id string, migration_id bigint, record_time timestamp_ntz, effective_at timestamp_ntz, "
                    "event_id string, event_index bigint, choice string, output_index bigint, sender string, provider string, "
                    "receiver string, amount decimal(38,10), receiver_fee_ratio decimal(38,10), tx_kind string, "
-                   "fact_transfer_id string, inserted_timestamp timestamp_ntz, modified_timestamp timestamp_ntz")
+                   "fact_transfer_id string, inserted_timestamp timestamp_ntz, modified_timestamp timestamp_ntz, lock string")
 
 
 def test_prices_hourly_latest_version_per_native_hour(spark):
@@ -59,7 +59,7 @@ def test_dim_labels_drops_any_flagged_address(spark):
 
 def test_cex_flow_directions(spark):
     def t(i, s, r, amount="1.5"):
-        return (f"u{i}", 3, H, H, f"u{i}:0", 0, "AmuletRules_Transfer", 0, s, "prov", r, Decimal(amount), None, None, f"k{i}", H, H)
+        return (f"u{i}", 3, H, H, f"u{i}:0", 0, "AmuletRules_Transfer", 0, s, "prov", r, Decimal(amount), None, None, f"k{i}", H, H, None)
     rows = [
         t(1, "ex-a::1", "user::1"),   # withdrawal
         t(2, "user::1", "ex-b::1"),   # deposit
@@ -85,9 +85,9 @@ def test_cex_flow_directions(spark):
 
 def test_price_join_uses_exact_hour_only(spark):
     rows = [("u1", 3, H, H + dt.timedelta(minutes=59), "u1:0", 0, "AmuletRules_Transfer", 0, "a", "p", "b",
-             Decimal("2"), None, None, "k", H, H),
+             Decimal("2"), None, None, "k", H, H, None),
             ("u2", 3, H, H + dt.timedelta(hours=1), "u2:0", 0, "AmuletRules_Transfer", 0, "a", "p", "b",
-             Decimal("2"), None, None, "k2", H, H)]
+             Decimal("2"), None, None, "k2", H, H, None)]
     prices = prices_hourly(spark.createDataFrame([(H, "AMT", "Amulet", 10, 0.125, "amuletnet", False, False, H)], PRICE_SCHEMA))
     got = {r.update_id: r for r in token_transfers_usd(spark.createDataFrame(rows, TRANSFER_SCHEMA), prices).collect()}
     assert got["u1"].amount_usd == 0.25 and got["u1"].amount_raw == got["u1"].amount

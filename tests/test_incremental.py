@@ -117,11 +117,7 @@ def test_empty_batch_leaves_table_untouched(spark):
     assert rows(inc.merge_into(spark, flat, empty, ["k"])) == [(1, day, "a", T1, T1)]
 
 
-def test_range_merge_clears_a_day_and_refuses_repeated_keys(spark, tmp_path):
-    import datetime as dt
-
-    import pytest
-
+def test_range_merge_clears_a_day_and_takes_repeated_keys(spark, tmp_path):
     from ledgerlake.operators.incremental import merge_into_range
 
     def rows(*values):
@@ -132,5 +128,13 @@ def test_range_merge_clears_a_day_and_refuses_repeated_keys(spark, tmp_path):
     merge_into_range(spark, path, rows((1, 3), (5, 1)), ["id"], "day")
     got = sorted((r.id, r.day.day) for r in spark.read.parquet(path).collect())
     assert got == [(1, 3), (2, 3), (3, 4), (5, 1)]
-    with pytest.raises(Exception, match="(?i)key"):
-        merge_into_range(spark, path, rows((7, 3), (7, 3)), ["id"], "day")
+    for _ in range(2):  # a merge that is run again changes nothing
+        merge_into_range(spark, path, rows((2, 3), (2, 3), (7, 4)), ["id"], "day")
+        got = sorted((r.id, r.day.day) for r in spark.read.parquet(path).collect())
+        assert got == [(1, 3), (2, 3), (2, 3), (3, 4), (5, 1), (7, 4)]
+
+
+def test_new_columns_refuse_repeated_keys(spark):
+    target = spark.createDataFrame([(1, "a")], "k bigint, old string")
+    with pytest.raises(inc.DuplicateKeyError):
+        inc.append_new_columns(target, spark.createDataFrame([(1, 2), (1, 3)], "k bigint, new int"), ["k"])
