@@ -21,4 +21,6 @@ def even_sample(labelled: DataFrame, label: str, each: int) -> DataFrame:
     share = F.lit(0.0)
     for value, count in counts:
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, each / count))).otherwise(share)
-    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    # Two hashes of six digits each: a share can be as small as one in a million million.
+    first, then = (F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(1_000_000)) for name in ("sample", "digits"))
+    return labelled.where(first + then / 1_000_000 < share * 1_000_000)

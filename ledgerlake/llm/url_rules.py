@@ -72,14 +72,15 @@ class _Lookup:
         return found
 
 
-def _candidates(host: str, path: str, lengths: tuple[int, ...]) -> Iterator[str]:
-    """Host and parent domains with each path prefix, the longest first."""
+def _candidates(host: str, path: str, lengths: tuple[int, ...], longest: int) -> Iterator[str]:
+    """Host and parent domains of at most `longest` letters with each path prefix, the longest first."""
     raw = path.encode()
     prefixes = [p for p in (raw[:n].decode(errors="ignore") for n in lengths if n <= len(raw))]
-    hosts = [host]
-    while "." in host:
-        host = host.partition(".")[2]
-        hosts.append(host)
+    over = max(len(host) - longest, 0)
+    hosts, dot = [] if over else [host], host.find(".", max(over - 1, 0))
+    while dot >= 0:
+        hosts.append(host[dot + 1 :])
+        dot = host.find(".", dot + 1)
     yield from sorted((h + p for h in hosts for p in prefixes), key=len, reverse=True)
 
 
@@ -101,10 +102,11 @@ def judge_urls(pages: DataFrame, index: UrlIndex, url: str = "url", otherwise: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _Lookup(sent.value)
+        longest = int(np.diff(lookup.ends).max(initial=0))
         for batch in batches:
             candidates, row = [], []
             for i, (host, path) in enumerate(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)):
-                own = list(_candidates(host, path, sent.value.path_lengths))
+                own = list(_candidates(host, path, sent.value.path_lengths, longest))
                 candidates += own
                 row += [i] * len(own)
             rules, verdicts = [None] * batch.num_rows, [otherwise] * batch.num_rows

@@ -17,8 +17,9 @@ from ledgerlake.llm import language, packing, quality, toxicity, training_order
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.near_duplicates import _joined, near_duplicates
 from ledgerlake.llm.repeated_passages import remove_repeats
+from ledgerlake.llm.samples import even_sample
 from ledgerlake.llm.shards import assign_shards
-from ledgerlake.llm.url_rules import UrlIndex, judge_urls
+from ledgerlake.llm.url_rules import UrlIndex, _candidates, judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept string"
 
@@ -155,6 +156,19 @@ def test_url_rules(spark):
     assert judge_urls(spark.createDataFrame([("x://a.b/",)], "url string"), UrlIndex.build([])).first().verdict == "allow"
 
 
+def test_a_long_host_has_few_candidates():
+    host = "a." * 20_000 + "example.com"
+    assert list(_candidates(host, "/x", (1,), 12)) == ["example.com/", "com/"]
+    assert list(_candidates("b.example.com", "/x", (1,), 99)) == ["b.example.com/", "example.com/", "com/"]
+
+
+def test_samples_stay_bounded(spark):
+    """Labels of many documents, made up for the test: the share to draw is far below one in a million."""
+    labelled = spark.range(3_000_000).selectExpr("id as doc_id", "1 as label")
+    assert 150 < even_sample(labelled, "label", 300).count() < 450
+    assert even_sample(labelled, "label", 1).count() < 8
+
+
 def test_shards_grow_only_into_the_new_one(spark):
     documents = spark.range(5000).selectExpr("id as doc_id", "if(id % 7 = 0, null, 'é') as text")
     small = {r.doc_id: r for r in assign_shards(documents, 9).collect()}
