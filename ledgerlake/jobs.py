@@ -21,10 +21,12 @@ from ledgerlake.model import LedgerModel
 from ledgerlake.operators import incremental as inc
 from ledgerlake.operators import quality as q
 from ledgerlake.operators.silver import SILVER_EVENT_COLUMNS, dedupe_updates, explode_events, silver_updates as build_silver_updates
-from ledgerlake.plans import accounts, reports
+from ledgerlake.plans import accounts, holdings, reports
 from ledgerlake.plans.ancestry import event_ancestry as solve_ancestry
 from ledgerlake.plans.common import public
+from ledgerlake.plans.payloads import payload_fields as count_payload_fields
 from ledgerlake.plans.refresh import UNPUBLISHED, refresh
+from ledgerlake.plans.restatements import cex_flow_restatements as restate_cex_flows
 from ledgerlake.plans.valued import DIRECTIONS
 from ledgerlake.sources import catch_up, cursors, pages, registry
 from ledgerlake.sources.tables import LedgerSources
@@ -149,7 +151,10 @@ validator_uptime = _report(reports.validator_uptime, "validator_activity")
 proposal_lifecycle = _report(reports.proposal_lifecycle, "vote_requests", "votes_cast", "vote_results")
 app_earnings_monthly = _report(accounts.app_earnings_monthly, "fact_app_reward_coupons", "fact_round_opens", "fact_app_rewards")
 exchange_fund_trace = _report(accounts.exchange_fund_trace, "fact_transfers", "dim_labels")
+exchange_deposit_wallets = _report(accounts.exchange_deposit_wallets, "fact_transfers", "dim_labels")
 event_ancestry = _report(solve_ancestry, "fact_events")
+payload_fields = _report(count_payload_fields, "events")
+cex_flow_restatements = _report(restate_cex_flows, "raw", "token_prices", "address_labels")
 late_arrival_report = _report(reports.late_arrival_report, "raw")
 duplicate_deliveries = _report(reports.duplicate_deliveries, "raw")
 
@@ -162,6 +167,14 @@ def party_statements(
     return accounts.write_statements(spark, statements, path or fresh_path(spark, "party_statements"))
 
 
+def holdings_daily(
+    spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Holders, total and concentration of holdings per day; every party's daily balance is stored (at ``path``)."""
+    balances = holdings.daily_balances(_model(spark, data_dir, ctx, warehouse).fact_balance_changes)
+    return holdings.holdings_daily(holdings.write_balances(spark, balances, path or fresh_path(spark, "daily_balances")))
+
+
 # ------------------------------------------------------------- ingest
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, raw_table: str | None = None) -> DataFrame:

@@ -83,11 +83,12 @@ def event_index(event_id: Column, update_id: Column) -> Column:
     return digits.try_cast("bigint")
 
 
-def explode_events(deduped: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+def explode_events(deduped: DataFrame, ctx: RunContext = DEFAULT_CONTEXT, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry of each update's ``events_by_id``; none for an empty map.
 
     Keeps the event payload as ``event_json`` (VARIANT) plus the fields most
     tables filter on, so those filters are pushed into scans of a stored table.
+    Columns of the update named in ``keep`` come along.
     """
     base = deduped.select(
         "update_id",
@@ -96,6 +97,7 @@ def explode_events(deduped: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> Dat
         get("doc", "$.effective_at", "timestamp_ntz").alias("effective_at"),
         get("doc", "$.root_event_ids", ARR).alias("root_event_ids"),
         "inserted_timestamp",
+        *keep,
         F.explode(_event_map(F.col("doc"))).alias("event_id", "event_json"),
     )
     ev = F.col("event_json")
@@ -117,6 +119,7 @@ def explode_events(deduped: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> Dat
         F.lit(ctx.run_id).alias("_invocation_id"),
         get(ev, "$.contract_id").alias("contract_id"),
         "event_json",
+        *keep,
     )
 
 

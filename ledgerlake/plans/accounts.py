@@ -134,3 +134,40 @@ def exchange_fund_trace(transfers: DataFrame, labels: DataFrame) -> DataFrame:
         reached = both.groupBy("name", "party").agg(F.min("hops").alias("hops"), F.min("at").alias("at"), F.coalesce(earlier, F.lit(False)).alias("fresh"))
         reached = reached.checkpoint()
     return reached.select(F.col("name").alias("exchange_name"), "party", "hops", F.col("at").alias("reached_at"))
+
+
+def exchange_deposit_wallets(transfers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Unlabelled parties that receive transfers and send only to addresses of one exchange.
+
+    A repeated output counts once, from the latest migration. Labelled parties, the
+    busiest of all, leave before anything is grouped by party.
+    """
+    outputs = latest_per_key(transfers, ["event_id", "output_index"], [F.desc("migration_id"), F.desc("update_id")])
+    outputs = outputs.where("amount > 0 and sender <> receiver")
+    exchanges = exchange_labels(labels).groupBy("address").agg(F.min("name").alias("name"), F.lit(True).alias("hit"))
+    outputs = outputs.join(exchanges, F.col("receiver") == F.col("address"), "left")
+    sent = F.struct(F.col("sender").alias("party"), F.lit(None).cast("string").alias("depositor"))
+    received = F.struct(F.col("receiver").alias("party"), F.col("sender").alias("depositor"))
+    lines = outputs.select("effective_at", "amount", "name", "hit", F.explode(F.array(sent, received)).alias("line"))
+    lines = lines.select("line.*", "effective_at", "amount", "name", "hit")
+    lines = lines.join(labels.select(F.col("address").alias("party")).distinct(), "party", "left_anti")
+    out = F.col("depositor").isNull()
+
+    def of_sent(column: str) -> Column:
+        return F.when(out, F.col(column))
+
+    parties = lines.groupBy("party").agg(
+        F.min(of_sent("name")).alias("exchange_name"),
+        F.count_distinct("depositor").alias("n_depositors"),
+        F.sum(F.when(~out, F.col("amount"))).cast(DEC).alias("received_amount"),
+        F.sum(of_sent("amount")).cast(DEC).alias("forwarded_amount"),
+        F.min(of_sent("effective_at")).alias("first_forwarded_at"),
+        F.max(of_sent("effective_at")).alias("last_forwarded_at"),
+        F.max(of_sent("name")).alias("_last_name"),
+        F.count_if(out).alias("_sent"),
+        F.count_if(out & F.col("hit").isNotNull()).alias("_to_exchanges"),
+        F.count(of_sent("name")).alias("_named"),
+    )
+    one = (F.col("_named") == 0) | ((F.col("_named") == F.col("_sent")) & (F.col("exchange_name") == F.col("_last_name")))
+    wallets = parties.where((F.col("n_depositors") > 0) & (F.col("_sent") > 0) & (F.col("_to_exchanges") == F.col("_sent")) & one)
+    return wallets.drop("_last_name", "_sent", "_to_exchanges", "_named")

@@ -49,16 +49,18 @@ def _outputs() -> Column:
     return F.try_variant_get(F.col("event_json"), "$.choice_argument.transfer.outputs", "array<variant>")
 
 
-def fact_transfers(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+def fact_transfers(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per output of each transfer; receiver defaults to the sender, amount to 0.
 
-    ``posexplode`` of the outputs array is a narrow operation: no shuffle.
+    ``posexplode`` of the outputs array is a narrow operation: no shuffle. Columns
+    of the event named in ``keep`` come along.
     """
     t = exercised(events, TRANSFER).select(
         *ENV, "choice",
         ca("transfer.sender").alias("sender"),
         ca("transfer.provider").alias("provider"),
         tx_meta("tx-kind").alias("tx_kind"),
+        *keep,
         F.posexplode(_outputs()).alias("output_index", "o"),
     )
     o = F.col("o")
@@ -73,6 +75,7 @@ def fact_transfers(events: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> Data
         key_of("fact_transfer_id", "event_id", F.col("output_index").cast("bigint")),
         *audit(ctx),
         F.try_variant_get(o, "$.lock", "variant").alias("lock"),
+        *keep,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.context import DEFAULT_CONTEXT, RunContext
@@ -36,21 +36,29 @@ def token_transfers_usd(transfers: DataFrame, prices: DataFrame, ctx: RunContext
     )
 
 
-def exchange_labels(labels: DataFrame) -> DataFrame:
+def exchange_labels(labels: DataFrame, *further: str) -> DataFrame:
     """Exchange addresses and names from the label dimension (exact ``label_type`` match)."""
-    return labels.filter(F.col("label_type") == EXCHANGE_LABEL_TYPE).select("address", F.col("label").alias("name"))
+    return labels.filter(F.col("label_type") == EXCHANGE_LABEL_TYPE).select("address", F.col("label").alias("name"), *further)
 
 
-def cex_flows(priced: DataFrame, labels: DataFrame) -> DataFrame:
+def cex_flows(priced: DataFrame, labels: DataFrame, at: Column | None = None) -> DataFrame:
     """Priced transfers touching an exchange address, with exchange name and direction.
 
     The exchange labels are joined twice (sender, receiver) as broadcast
     dimensions, so a hot exchange address never skews a shuffle partition.
+    With ``at``, a transfer sees the labels of that moment: those with
+    ``live_from`` before it and ``live_until``, if any, not before it.
     """
-    ex = exchange_labels(labels)
-    s = ex.select(F.col("address").alias("_s_addr"), F.col("name").alias("_s_name"), F.lit(True).alias("_s_hit"))
-    r = ex.select(F.col("address").alias("_r_addr"), F.col("name").alias("_r_name"), F.lit(True).alias("_r_hit"))
-    j = priced.join(s, F.col("sender") == F.col("_s_addr"), "left").join(r, F.col("receiver") == F.col("_r_addr"), "left")
+    ex = exchange_labels(labels) if at is None else exchange_labels(labels, "live_from", "live_until")
+
+    def side(party: str, p: str) -> tuple[DataFrame, Column]:
+        named = ex.select(F.lit(True).alias(f"{p}_hit"), *[F.col(c).alias(f"{p}_{c}") for c in ex.columns])
+        match = F.col(party) == F.col(f"{p}_address")
+        if at is not None:
+            match = match & (F.col(f"{p}_live_from") < at) & (F.col(f"{p}_live_until").isNull() | (F.col(f"{p}_live_until") >= at))
+        return named, match
+
+    j = priced.join(*side("sender", "_s"), "left").join(*side("receiver", "_r"), "left")
     j = j.filter(F.col("_s_hit").isNotNull() | F.col("_r_hit").isNotNull())
     sh, rh = F.col("_s_hit").isNotNull(), F.col("_r_hit").isNotNull()
     sn, rn = F.col("_s_name"), F.col("_r_name")

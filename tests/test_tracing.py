@@ -8,7 +8,7 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from ledgerlake.functions.variant import DEC
-from ledgerlake.plans import accounts
+from ledgerlake.plans import accounts, holdings
 from ledgerlake.plans.ancestry import event_ancestry
 from ledgerlake.sources import catch_up
 
@@ -141,3 +141,39 @@ def test_catching_up_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     assert len(part) == 30 and len(whole) == len(rest) == 100
     assert len({r.runs for r in whole}) == 1 and rest[0].runs > part[0].runs
     assert sorted(r.update_id for r in rest) == sorted(r.update_id for r in archive.collect())
+
+
+def test_holdings_with_equal_and_negative_balances(spark):
+    pick = random.Random(11)
+    rows = [
+        (f"e{k}", pick.choice((3, 4)), "u", T + dt.timedelta(days=pick.choice((0, 1, 2, 5, 9))), pick.choice([f"p{n}" for n in range(12)] + [None]), pick.choice((None, Decimal(5), Decimal(5), Decimal("-7.5"), Decimal("0.0000000001"))))
+        for k in range(90)
+    ]
+    rows += [(rows[0][0], 2, "u", T, "p1", Decimal(1000)), rows[1]]
+    expected = []
+    kept = [r for r in [*rows[:90], rows[1]] if r[4]]
+    first, last = min(r[3] for r in kept), max(r[3] for r in kept)
+    for n in range((last - first).days + 1):
+        day, balances = first + dt.timedelta(days=n), Counter()
+        for r in kept:
+            if r[3] <= day:
+                balances[r[4]] += r[5] or 0
+        held = sorted((b for b in balances.values() if b > 0), reverse=True)
+        majority = next((k for k in range(1, len(held) + 1) if 2 * sum(held[:k]) > sum(held)), 0)
+        expected.append((day.date(), len(balances), len(held), sum(held), majority))
+    changes = spark.createDataFrame(rows, f"event_id string, migration_id bigint, update_id string, effective_at timestamp_ntz, party string, change_to_initial_amount {DEC}")
+    got = holdings.holdings_daily(holdings.daily_balances(changes)).orderBy("day").collect()
+    assert list(map(tuple, got)) == expected
+
+
+def test_deposit_wallets_send_to_one_exchange_only(spark):
+    names = {"x1": ["alpha", "zeta"], "x2": ["alpha"], "x3": ["beta"], "n1": [None], "n2": [None]}
+    moves = [("a", w, 1) for w in ("one", "two", "mixed", "unnamed", "half", "labelled", "outside")] + [("b", "one", 2), ("x1", "one", 4)]
+    moves += [("one", "x1", 3), ("one", "x2", 4), ("two", "x1", 1), ("two", "x3", 1), ("mixed", "x1", 1), ("mixed", "n1", 1), ("unnamed", "n1", 1), ("unnamed", "n2", 1)]
+    moves += [("half", "x1", 1), ("half", "a", 0), ("labelled", "x1", 1), ("outside", "x1", 1), ("outside", "b", 1), ("only sends", "x1", 1), ("one", "one", 9), ("one", None, 9)]
+    rows = [(f"e{k}", 0, 3, "u", T + dt.timedelta(hours=k), s, r, Decimal(n)) for k, (s, r, n) in enumerate(moves)]
+    older = [(rows[9][0], 0, 2, "u", T, "one", "b", Decimal(1))]
+    transfers = spark.createDataFrame(rows + older, f"event_id string, output_index bigint, migration_id bigint, update_id string, effective_at timestamp_ntz, sender string, receiver string, amount {DEC}")
+    labels = spark.createDataFrame([(a, n, "cex") for a, ns in names.items() for n in ns] + [("labelled", "x", "wallet")], "address string, label string, label_type string")
+    got = {r.party: tuple(r)[1:5] for r in accounts.exchange_deposit_wallets(transfers, labels).collect()}
+    assert got == {"one": ("alpha", 3, 7, 7), "unnamed": (None, 1, 1, 2), "half": ("alpha", 1, 1, 1)}
