@@ -38,8 +38,11 @@ STREAM_EVENT_COLUMNS = [
 # Columns of a landed page that the stream reads; other columns are ignored.
 PAGE_SCHEMA = "page_id bigint, fetched_at timestamp_ntz, file_name string, response string"
 
+#: Page files that one batch takes at most. A batch costs about the same for one page as for many.
+FILES_PER_BATCH = 1000
 
-def page_stream(spark: SparkSession, source_dir: str, name_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
+
+def page_stream(spark: SparkSession, source_dir: str, name_glob: str = "*", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """New landed page files under ``source_dir`` (Parquet rows of ``page_id, fetched_at, response, ...``).
 
     The schema is declared, so the stream can start before the first page lands.
@@ -68,29 +71,34 @@ def merge_by_update(spark: SparkSession, path: str, rows: DataFrame, copies: Dat
 
     ``rows`` carry ``update_id, migration_id`` and the ``effective_date`` layout
     column; ``copies`` lists the batch's winning copy of each update, also of
-    updates that produce no rows. The ranks of all copies that won are kept in a
-    small table beside ``path``, so an older copy that lands later changes nothing.
-    Only the dates holding new rows or replaced rows are rewritten.
+    updates that produce no rows. A narrow table beside ``path`` keeps the rank of
+    every copy that won and the date of its rows. So an older copy that lands later
+    changes nothing, and replaced rows are found without searching the table:
+    only the dates holding new or replaced rows are read and written.
     """
-    if not copies.limit(1).count():
+    if copies.isEmpty():
         return
-    ranked = copies.select(*KEY, F.struct("_page_fetched_at", "_page_id").alias("rank"))
+    dated = rows.groupBy(*KEY).agg(F.struct(F.first(DATE_COL).alias("date")).alias("held"))
+    ranked = copies.select(*KEY, F.struct("_page_fetched_at", "_page_id").alias("rank")).join(dated, KEY, "left")
     known = inc.read_if_exists(spark, f"{path}-copies")
-    if known is not None:
-        best = known.join(ranked.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.max("rank").alias("best"))
-        ranked = ranked.join(best, KEY, "left").filter(F.col("best").isNull() | (F.col("rank") >= F.col("best"))).drop("best")
+    if known is None:
+        known = spark.createDataFrame([], ranked.schema)
+    before = known.join(ranked.select(*KEY), KEY, "left_semi").groupBy(*KEY)
+    before = before.agg(F.max("rank").alias("best"), F.max_by("held", "rank").alias("replaced"))
+    ranked = ranked.join(before, KEY, "left").filter(F.col("best").isNull() | (F.col("rank") >= F.col("best")))
     work_dir(spark)
-    applied = ranked.checkpoint()
-    new_rows = rows.join(applied, KEY, "left_semi")
+    applied = ranked.drop("best").checkpoint()
+    new_rows = rows.join(applied.select(*KEY), KEY, "left_semi")
     target = inc.read_if_exists(spark, path)
     if target is None:
         inc.write_table(new_rows, path, DATE_COL)
     else:
-        replaced = target.join(applied, KEY, "left_semi").select(DATE_COL)
-        touched = inc.dates_of(new_rows.select(DATE_COL).unionByName(replaced), DATE_COL)
-        kept = target.filter(inc.on_dates(DATE_COL, touched)).join(applied, KEY, "left_anti")
-        inc.replace_dates(spark, target, kept.unionByName(new_rows.select(*target.columns)), touched, path, DATE_COL)
-    applied.write.mode("append").parquet(f"{path}-copies")
+        held = applied.select(F.explode(F.array("held", "replaced")).alias("held")).where("held is not null")
+        touched = inc.dates_of(held.select(F.col("held.date").alias(DATE_COL)), DATE_COL)
+        kept = target.filter(inc.on_dates(DATE_COL, touched)).join(applied.select(*KEY), KEY, "left_anti")
+        if touched:
+            inc.replace_dates(spark, target, kept.unionByName(new_rows.select(*target.columns)), touched, path, DATE_COL)
+    applied.drop("replaced").hint("rebalance").write.mode("append").parquet(f"{path}-copies")
 
 
 def events_of(copies: DataFrame, ctx: RunContext) -> DataFrame:

@@ -8,11 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ledgerlake.streaming import feed
 from ledgerlake.streaming.feed import stream_refresh
 from tests.ledger_rows import created, transfer, update
 
@@ -87,3 +89,25 @@ def test_pages_stream_from_a_folder_of_part_files(spark):
     os.mkdir(f"{data}/feed_pages.parquet")
     page_file(f"{data}/feed_pages.parquet", 1, T, [update("u1", {0: amulet("a1")}, effective_at=T)])
     assert [r.update_id for r in stream_refresh_dir(spark, data).collect()] == ["u1"]
+
+
+def test_batches_in_any_order_equal_the_newest_copies(spark, monkeypatch):
+    """Redelivered updates that change their day, lose their events or stay, landed page by page and all at once."""
+    pick = random.Random(2)
+    src = tempfile.mkdtemp(prefix="pages-")
+    newest = {}
+    for page in range(6):
+        hours = pick.randint(0, 5)
+        updates = []
+        for u in pick.sample(range(8), 4):
+            at = T + dt.timedelta(days=pick.randint(0, 2))
+            events = {n: amulet(f"{page}-{n}") for n in range(pick.randint(0, 2))}
+            updates.append(update(f"u{u}", events, effective_at=at))
+            newest[u] = max(newest.get(u, ((-1, 0),)), ((hours, page), at, len(events)))
+        page_file(src, page, T + dt.timedelta(hours=hours), updates)
+    expected = sorted((f"u{u}:{n}", at) for u, (_, at, count) in newest.items() for n in range(count))
+    for files in (2, 1000):
+        work = tempfile.mkdtemp(prefix="stream-")
+        monkeypatch.setattr(feed.page_stream, "__defaults__", ("*", files))
+        got = feed.stream_refresh(spark, src, f"{work}/events", f"{work}/ck").collect()
+        assert sorted((r.event_id, r.effective_at) for r in got) == expected
