@@ -9,9 +9,13 @@ a chance of 2 in 100,000.
 
 Signatures that share a key and lie within that distance form candidate groups. The
 full sets of a group are then compared exactly. Texts with equal sets are compared
-once, as a class. Large key groups and large candidate groups are cut into blocks,
-each pair of blocks is a piece of work of its own, and only enough links to connect a
-block's texts leave it, so no list of all pairs arises.
+once, as a class.
+
+Large groups are cut into blocks. At first each block is compared within itself and
+with a few members that all blocks get, which is enough to connect a family of copies.
+Then only what is still apart from the group's largest family is compared with the
+other blocks. So the rows sent for n copies of one text grow with n, not with its
+square, and no link is missed. Only enough links to connect a block's texts leave it.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ CHUNKS, PLACES = 8, 3
 DISTANCE = 2 * CHUNKS - 1
 #: Texts of a key group that are compared in one piece, and sequences of a candidate group.
 TEXTS_PER_BLOCK, SHINGLES_PER_BLOCK = 1024, 1_000_000
+#: About so many members of a large group are compared with all of its blocks at first.
+SHARED = 32
 
 _SIZE = CHUNKS * PLACES
 _RANDOM = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, (2, _SIZE), np.uint64)
@@ -97,24 +103,39 @@ def _keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def _in_blocks(members: DataFrame, group: str, size: Column, most: int) -> DataFrame:
-    """Deal each group into blocks of about `most`, and copy each member to every pair of blocks that it is in.
+def _first_pieces(members: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal each group into blocks of about `most` in size: adds `blocks` and `pieces`, the blocks a member is compared in.
 
-    Groups of one are left out. `piece` numbers the pairs of blocks; the members of
-    pieces are spread over partitions by group and piece.
+    Groups of one are left out.
     """
-    totals = members.groupBy(group).agg(F.count("*").alias("n"), F.ceil(F.sum(size) / most).alias("blocks")).where("n > 1")
+    totals = members.groupBy(group).agg(F.count("*").alias("n"), F.ceil(F.sum("size") / most).alias("blocks")).where("n > 1")
     own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (
-        members.join(totals.drop("n"), group)
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .withColumn("piece", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
-        .drop("blocks", "own", "other")
-        .repartition(group, "piece")
-        .sortWithinPartitions(group, "piece", "doc_id")
+    shared = F.pmod(F.xxhash64("doc_id", F.lit("shared")), F.col("n")) < SHARED
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return members.join(totals, group).withColumn("pieces", F.when(shared, every).otherwise(F.array(own))).drop("n")
+
+
+def _further_pieces(members: DataFrame, found: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal anew the groups that `found` (node, component) leaves in several families.
+
+    The largest family's blocks meet those of all other members, but not each other.
+    """
+    family = F.coalesce("component", "doc_id")
+    members = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("family", family).drop("component")
+    sizes = members.groupBy(group, "family").agg(F.sum("size").alias("size"))
+    largest = F.max(F.struct("size", "family"))
+    totals = sizes.groupBy(group).agg(
+        largest["family"].alias("largest"),
+        F.ceil(largest["size"] / most).alias("together"),
+        F.ceil((F.sum("size") - largest["size"]) / most).alias("apart"),
     )
+    inside, number = F.col("family") == F.col("largest"), F.xxhash64("doc_id", F.lit("block"))
+    blocks = F.col("together") + F.col("apart")
+    own = F.when(inside, F.col("apart") + F.pmod(number, F.col("together"))).otherwise(F.pmod(number, F.col("apart")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("apart")).otherwise(blocks) - 1)
+    pieces = F.transform(others, lambda other: F.least("own", other) * blocks + F.greatest("own", other))
+    placed = members.join(totals.where("apart > 0"), group).withColumn("own", own).withColumn("pieces", pieces)
+    return placed.drop("family", "largest", "together", "apart", "own")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
@@ -149,11 +170,13 @@ def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         a, b = a[open_links], b[open_links]
 
 
-def _links(pieces: DataFrame, group: str, compare: Callable) -> DataFrame:
+def _links(members: DataFrame, group: str, compare: Callable) -> DataFrame:
     """Compare the members of each piece; return links that connect what belongs together.
 
     `compare(table, start, end)` yields the linked rows of a piece as two arrays.
     """
+    dealt = members.withColumn("piece", F.explode("pieces")).drop("pieces")
+    dealt = dealt.repartition(group, "piece").sortWithinPartitions(group, "piece", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, group):
@@ -167,7 +190,23 @@ def _links(pieces: DataFrame, group: str, compare: Callable) -> DataFrame:
             linked = np.flatnonzero(label != np.arange(len(ids)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], names=["a", "b"])
 
-    return pieces.mapInArrow(run, "a long, b long")
+    return dealt.mapInArrow(run, "a long, b long")
+
+
+def _connected(members: DataFrame, group: str, most: int, content: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
+    """The smallest member that links reach from each linked one: node, component.
+
+    `members` has the group, doc_id and size. `content` adds to members what `compare`
+    needs and keeps their group, doc_id and pieces.
+    """
+    dealt = _first_pieces(members, group, most)
+    found = components(_links(content(dealt), group, compare))
+    large = dealt.where("blocks > 1").drop("blocks", "pieces")
+    further = _further_pieces(large, found, group, most).checkpoint()
+    if further.isEmpty():
+        return found
+    links = _links(content(further), group, compare)
+    return components(links.union(found.select("node", "component")))
 
 
 def _near_signatures(table: pa.Table, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -211,16 +250,17 @@ def _similar_sets(table: pa.Table, start: int, end: int) -> Iterator[tuple[np.nd
 
 
 def _with_sets(documents: DataFrame) -> DataFrame:
+    """The full set of each text, in place of the text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, first = shingles(batch.column("text"))
             sets = [keys[i:j].tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("cluster"), batch.column("doc_id"), pa.array(np.diff(first)), pa.array(sets, pa.binary())],
-                names=["cluster", "doc_id", "n", "shingles"],
-            )
+            names = ["cluster", "doc_id", "pieces"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(sets, pa.binary())], names=[*names, "shingles"])
 
-    return documents.select("cluster", "doc_id", "text").mapInArrow(run, "cluster long, doc_id long, n long, shingles binary")
+    schema = "cluster long, doc_id long, pieces array<long>, shingles binary"
+    return documents.select("cluster", "doc_id", "pieces", "text").mapInArrow(run, schema)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -236,13 +276,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     prints = ["n_shingles", "print_a", "print_b"]
     some = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy(*prints).agg(F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"))
-    members = classes.select(F.explode(_keys(F.col("signature"))).alias("key"), F.col("first_id").alias("doc_id"), "signature")
-    near = _links(_in_blocks(members, "key", F.lit(1), TEXTS_PER_BLOCK), "key", _near_signatures)
-    clusters = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    sets = _with_sets(documents.select("doc_id", "text").join(clusters, "doc_id"))
-    similar = _links(_in_blocks(sets, "cluster", F.col("n"), SHINGLES_PER_BLOCK), "cluster", _similar_sets)
+    keyed = classes.select(F.explode(_keys(F.col("signature"))).alias("key"), F.col("first_id").alias("doc_id"), F.lit(1).alias("size"), "signature")
+    near = _connected(keyed, "key", TEXTS_PER_BLOCK, lambda members: members, _near_signatures)
+    sizes = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("size"))
+    clusters = near.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(sizes, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    similar = _connected(clusters, "cluster", SHINGLES_PER_BLOCK, lambda members: _with_sets(texts.join(members, "doc_id")), _similar_sets)
     same = some.select("doc_id", *prints).join(classes.select(*prints, "first_id"), prints).select("doc_id", "first_id")
-    joined = components(similar).select(F.col("node").alias("first_id"), "component")
+    joined = similar.select(F.col("node").alias("first_id"), "component")
     found = same.join(joined, "first_id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("component"))
     return (
         sketches.join(found, "doc_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerlake.llm import language, packing, quality, toxicity, training_order
 from ledgerlake.llm.contamination import find_contamination
-from ledgerlake.llm.near_duplicates import _joined, near_duplicates
+from ledgerlake.llm.near_duplicates import SHARED, _connected, _joined, near_duplicates
 from ledgerlake.llm.repeated_passages import remove_repeats
 from ledgerlake.llm.samples import even_sample
 from ledgerlake.llm.shards import assign_shards
@@ -80,6 +80,34 @@ def test_near_duplicates_equal_brute_force(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_in_small_blocks_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr("ledgerlake.llm.near_duplicates.TEXTS_PER_BLOCK", 2)
+    monkeypatch.setattr("ledgerlake.llm.near_duplicates.SHINGLES_PER_BLOCK", 50)
+    monkeypatch.setattr("ledgerlake.llm.near_duplicates.SHARED", 0)
+    test_near_duplicates_equal_brute_force(documents)
+
+
+@pytest.mark.parametrize("family", [300, 200])
+def test_rows_of_a_large_group_grow_with_its_members(spark, family):
+    """A family of equal values and single others, all in one group and in blocks of ten."""
+    rows = [(7, i, 1, i if i >= family else -1) for i in range(300)]
+    members = spark.createDataFrame(rows, "key long, doc_id long, size long, value long").checkpoint()
+    sent = []
+
+    def content(dealt):
+        sent.append(dealt.select(F.sum(F.size("pieces"))).first()[0])
+        return dealt
+
+    def equal(table, start, end):
+        values = np.asarray(table.column("value").combine_chunks())[start:end]
+        a, b = np.nonzero(values[:, None] == values)
+        yield start + a, start + b
+
+    found = {r.node: r.component for r in _connected(members, "key", 10, content, equal).collect()}
+    assert found == dict.fromkeys(range(family), 0)
+    assert sent[0] <= 300 + 2 * SHARED * 30 and len(sent) == (1 if family == 300 else 2)
+
+
 def smallest_reached(n, links):
     """The smallest member that each of n reaches, by passing labels on until nothing changes."""
     label, before = list(range(n)), None
