@@ -115,13 +115,13 @@ def _first_pieces(members: DataFrame, group: str, most: int) -> DataFrame:
     return members.join(totals, group).withColumn("pieces", F.when(shared, every).otherwise(F.array(own))).drop("n")
 
 
-def _further_pieces(members: DataFrame, found: DataFrame, group: str, most: int) -> DataFrame:
-    """Deal anew the groups that `found` (node, component) leaves in several families.
+def _further_pieces(members: DataFrame, links: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal anew the groups that `links` leave in several families: members with the same smallest link.
 
     The largest family's blocks meet those of all other members, but not each other.
     """
-    family = F.coalesce("component", "doc_id")
-    members = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("family", family).drop("component")
+    smallest = links.groupBy(group, F.col("a").alias("doc_id")).agg(F.min("b").alias("family"))
+    members = members.join(smallest, [group, "doc_id"], "left").withColumn("family", F.coalesce("family", "doc_id"))
     sizes = members.groupBy(group, "family").agg(F.sum("size").alias("size"))
     largest = F.max(F.struct("size", "family"))
     totals = sizes.groupBy(group).agg(
@@ -171,12 +171,13 @@ def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _links(members: DataFrame, group: str, compare: Callable) -> DataFrame:
-    """Compare the members of each piece; return links that connect what belongs together.
+    """Compare the members of each piece; return links (group, a, b) that connect what belongs together.
 
+    Members of several pieces come first in each, so that others are linked to them.
     `compare(table, start, end)` yields the linked rows of a piece as two arrays.
     """
-    dealt = members.withColumn("piece", F.explode("pieces")).drop("pieces")
-    dealt = dealt.repartition(group, "piece").sortWithinPartitions(group, "piece", "doc_id")
+    dealt = members.withColumn("others", -F.size("pieces")).withColumn("piece", F.explode("pieces")).drop("pieces")
+    dealt = dealt.repartition(group, "piece").sortWithinPartitions(group, "piece", "others", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, group):
@@ -188,9 +189,9 @@ def _links(members: DataFrame, group: str, compare: Callable) -> DataFrame:
                     for a, b in compare(table, start, end):
                         _joined(label, a, b)
             linked = np.flatnonzero(label != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names[linked], ids[linked], ids[label[linked]])], names=[group, "a", "b"])
 
-    return dealt.mapInArrow(run, "a long, b long")
+    return dealt.mapInArrow(run, f"{group} long, a long, b long")
 
 
 def _connected(members: DataFrame, group: str, most: int, content: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
@@ -200,13 +201,11 @@ def _connected(members: DataFrame, group: str, most: int, content: Callable[[Dat
     needs and keeps their group, doc_id and pieces.
     """
     dealt = _first_pieces(members, group, most)
-    found = components(_links(content(dealt), group, compare))
-    large = dealt.where("blocks > 1").drop("blocks", "pieces")
-    further = _further_pieces(large, found, group, most).checkpoint()
-    if further.isEmpty():
-        return found
-    links = _links(content(further), group, compare)
-    return components(links.union(found.select("node", "component")))
+    links = _links(content(dealt), group, compare).checkpoint()
+    further = _further_pieces(dealt.where("blocks > 1").drop("blocks", "pieces"), links, group, most).checkpoint()
+    if not further.isEmpty():
+        links = links.union(_links(content(further), group, compare))
+    return components(links.select("a", "b"))
 
 
 def _near_signatures(table: pa.Table, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
