@@ -103,16 +103,12 @@ def _keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def _first_pieces(members: DataFrame, group: str, most: int) -> DataFrame:
-    """Deal each group into blocks of about `most` in size: adds `blocks` and `pieces`, the blocks a member is compared in.
-
-    Groups of one are left out.
-    """
-    totals = members.groupBy(group).agg(F.count("*").alias("n"), F.ceil(F.sum("size") / most).alias("blocks")).where("n > 1")
+def _first_pieces(members: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """Deal the groups in `totals` (group, n, blocks) into blocks: adds `pieces`, the blocks a member is compared in."""
     own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks"))
     shared = F.pmod(F.xxhash64("doc_id", F.lit("shared")), F.col("n")) < SHARED
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    return members.join(totals, group).withColumn("pieces", F.when(shared, every).otherwise(F.array(own))).drop("n")
+    return members.join(totals, group).withColumn("pieces", F.when(shared, every).otherwise(F.array(own))).drop("n", "blocks")
 
 
 def _further_pieces(members: DataFrame, links: DataFrame, group: str, most: int) -> DataFrame:
@@ -200,10 +196,12 @@ def _connected(members: DataFrame, group: str, most: int, content: Callable[[Dat
     `members` has the group, doc_id and size. `content` adds to members what `compare`
     needs and keeps their group, doc_id and pieces.
     """
-    dealt = _first_pieces(members, group, most)
-    links = _links(content(dealt), group, compare).checkpoint()
-    further = _further_pieces(dealt.where("blocks > 1").drop("blocks", "pieces"), links, group, most).checkpoint()
-    if not further.isEmpty():
+    totals = members.groupBy(group).agg(F.count("*").alias("n"), F.ceil(F.sum("size") / most).alias("blocks")).where("n > 1").checkpoint()
+    links = _links(content(_first_pieces(members, totals, group)), group, compare)
+    large = totals.where("blocks > 1").select(group)
+    if not large.isEmpty():
+        links = links.checkpoint()
+        further = _further_pieces(members.join(large, group), links, group, most)
         links = links.union(_links(content(further), group, compare))
     return components(links.select("a", "b"))
 
@@ -275,8 +273,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     prints = ["n_shingles", "print_a", "print_b"]
     some = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy(*prints).agg(F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"))
-    keyed = classes.select(F.explode(_keys(F.col("signature"))).alias("key"), F.col("first_id").alias("doc_id"), F.lit(1).alias("size"), "signature")
-    near = _connected(keyed, "key", TEXTS_PER_BLOCK, lambda members: members, _near_signatures)
+    keyed = classes.select(F.explode(_keys(F.col("signature"))).alias("key"), F.col("first_id").alias("doc_id"), F.lit(1).alias("size"))
+    # Most keys belong to one text alone, so signatures join only what is left to compare.
+    signatures = classes.select(F.col("first_id").alias("doc_id"), "signature")
+    near = _connected(keyed, "key", TEXTS_PER_BLOCK, lambda members: members.join(signatures, "doc_id"), _near_signatures)
     sizes = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("size"))
     clusters = near.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(sizes, "doc_id")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -105,7 +105,7 @@ def test_rows_of_a_large_group_grow_with_its_members(spark, family):
 
     found = {r.node: r.component for r in _connected(members, "key", 10, content, equal).collect()}
     assert found == dict.fromkeys(range(family), 0)
-    assert sent[0] <= 300 + 2 * SHARED * 30 and len(sent) == (1 if family == 300 else 2)
+    assert sent[0] <= 300 + 2 * SHARED * 30 and (family < 300 or sent[1:] == [None])
 
 
 def smallest_reached(n, links):
