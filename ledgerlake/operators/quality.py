@@ -62,7 +62,7 @@ def check_recency(df: DataFrame, col: str, hours: int, as_of: dt.datetime) -> Da
 # ------------------------------------------------------- ordered predecessors
 
 # Values are grouped into buckets of this width so that the ordering window
-# runs per bucket in parallel; only one row per bucket meets in a single task.
+# runs per bucket in parallel; only the ends of the buckets meet in a single task.
 SEQUENCE_BUCKET_WIDTH = 1 << 16
 
 
@@ -74,30 +74,26 @@ def predecessor_pairs(
 ) -> DataFrame:
     """Every row paired with the previous row's value when sorted by ``col`` (per partition).
 
+    Returns ``partition_by..., prev, value``; the first row of each partition
     Returns ``partition_by..., prev, value``; the first row of each partition
     has ``prev`` NULL. Rows are first counted per value (a map-side
     aggregation), so a value repeated many times never lands in one task: a
     value seen ``n`` times yields one pair with the previous distinct value and
     ``n - 1`` pairs with itself. The sort over distinct values runs per value
-    bucket; the nearest earlier bucket's maximum links bucket edges.
+    bucket; a second one over the buckets' first and last values links them.
+    Nothing is joined, so ``df`` is computed once, however costly it is.
     """
     parts = list(partition_by or [])
     counted = df.filter(F.col(col).isNotNull()).groupBy(*parts, col).agg(F.count(F.lit(1)).alias("_n"))
     bucketed = counted.withColumn("_bucket", F.floor(F.col(col) / F.lit(bucket_width)))
     in_bucket = Window.partitionBy(*parts, "_bucket").orderBy(col)
-    ranked = bucketed.withColumn("_prev", F.lag(col).over(in_bucket))
-    edges = bucketed.groupBy(*parts, "_bucket").agg(F.max(col).alias("_bmax"))
-    edges = edges.withColumn("_edge_prev", F.lag("_bmax").over(Window.partitionBy(*parts).orderBy("_bucket")))
-    linked = ranked.join(edges.select(*parts, "_bucket", "_edge_prev"), [*parts, "_bucket"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_edge_prev"))
-    first = linked.select(*parts, prev.alias("prev"), F.col(col).alias("value"))
-    repeats = linked.filter(F.col("_n") > 1).select(
-        *parts,
-        F.col(col).alias("prev"),
-        F.col(col).alias("value"),
-        F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
-    return first.unionByName(repeats)
+    ranked = bucketed.withColumns({"_prev": F.lag(col).over(in_bucket), "_next": F.lead(col).over(in_bucket)})
+    # The ends of all buckets share the NULL group, where a first value follows the last one of the bucket before.
+    inner = F.when(F.col("_prev").isNotNull() & F.col("_next").isNotNull(), F.col("_bucket"))
+    linked = ranked.withColumn("_inner", inner).withColumn("_before", F.lag(col).over(Window.partitionBy(*parts, "_inner").orderBy(col)))
+    copies = linked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    prev = F.when(F.col("_copy") > 1, F.col(col)).otherwise(F.coalesce("_prev", "_before"))
+    return copies.select(*parts, prev.alias("prev"), F.col(col).alias("value"))
 
 
 def check_sequential(
