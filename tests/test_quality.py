@@ -30,19 +30,31 @@ def test_predecessors_per_partition(spark):
     assert got == [("a", 1, 3), ("b", 10, 10), ("b", 10, 11)]
 
 
-def test_gaps_compute_their_table_once(spark):
-    read = spark.sparkContext.accumulator(0)
+def _counting(rows, read):
+    """The rows, adding to ``read`` how many of them were computed."""
 
     def counted(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    rows = spark.range(0, 300_000, 3).selectExpr("id AS round_number").mapInArrow(counted, "round_number bigint")
+    return rows.mapInArrow(counted, rows.schema)
+
+
+def test_gaps_compute_their_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = _counting(spark.range(0, 300_000, 3).selectExpr("id AS round_number"), read)
     assert q.sequence_gaps(rows, "round_number").count() == 99_999
     assert read.value == 100_000
 
 
+def test_sequential_check_computes_its_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = _counting(spark.range(200_000).where("id % 1000 <> 7").selectExpr("id AS round_number"), read)
+    assert q.check_sequential(rows, "round_number").count() == 200
+    assert read.value == 199_800
+
+
 def test_sequential_and_gaps(spark):
     t = dt.datetime(2025, 11, 1)
     rows = [(1, t), (2, t), (4, t), (4, t), (5, t), (9, AS_OF - dt.timedelta(hours=1)), (None, t)]
