@@ -103,6 +103,12 @@ def test_replaced_groups_leave_no_old_rows_and_other_days_keep_their_files(spark
          (None, None, "F", T2, T2)], SCHEMA))
 
 
+def test_stored_tables_pack_hexadecimal_ids(spark, tmp_path):
+    ids = spark.range(50_000).selectExpr("sha2(string(id), 256) AS id")
+    inc.write_table(ids, str(tmp_path / "ids"))
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 0.65 * 64 * 50_000
+
+
 def test_empty_batch_leaves_table_untouched(spark):
     day = dt.date(2025, 10, 1)
     path = fresh_path(spark, "empty-batch")
