@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
-from ledgerlake.context import fresh_path
+from ledgerlake.context import fresh_path, local_path, work_dir
 from ledgerlake.operators import incremental as inc
 
 T1 = dt.datetime(2025, 11, 1)
@@ -109,6 +110,23 @@ def test_stored_tables_pack_hexadecimal_ids(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 0.65 * 64 * 50_000
 
 
+def test_merges_leave_no_copies_in_the_work_folder(spark, tmp_path):
+    def files():
+        return {f for f in Path(local_path(work_dir(spark))).rglob("*") if f.is_file()}
+
+    path, days = str(tmp_path / "merged"), [dt.date(2025, 10, d) for d in (1, 2)]
+    inc.write_table(spark.createDataFrame([(1, days[0], "a", T1, T1), (2, days[0], "b", T1, T1), (3, days[1], "c", T1, T1)], SCHEMA), path, "d")
+    before, counted = files(), []
+    batch = spark.createDataFrame([(1, days[0], "a", T2, T2), (1, days[0], "a", T2, T2), (3, days[0], "c", T2, T2)], SCHEMA)
+    for keys, new in (([1], 1), ([3], 1)):  # the second merge leaves a day without rows
+        some = batch.where(batch.k.isin(keys))
+        inc.replace_groups(spark, path, some, some.select("k").distinct(), ["k"], ["k", "v"], "d",
+                           observe=lambda old, rows, *groups: counted.append(inc.count_new(old, rows, ["k", "d", "v"], *groups)))
+        assert counted.pop() == new
+    assert files() <= before
+    assert rows(spark.read.schema(SCHEMA).parquet(path).select("k", "d", "v")) == [(1, days[0], "a"), (1, days[0], "a"), (2, days[0], "b"), (3, days[0], "c")]
+
+
 def test_empty_batch_leaves_table_untouched(spark):
     day = dt.date(2025, 10, 1)
     path = fresh_path(spark, "empty-batch")
