@@ -143,6 +143,21 @@ def test_catching_up_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     assert sorted(r.update_id for r in rest) == sorted(r.update_id for r in archive.collect())
 
 
+def test_catching_up_reads_only_the_next_hours(spark, tmp_path, monkeypatch):
+    archive = spark.range(1000).selectExpr("concat('u', id) AS update_id", "3 + id div 570 AS migration_id", "timestamp_ntz'2025-10-01 00:00:00' + make_dt_interval(0, 0, 0, 90 * id) AS record_time")
+    offered, after = [], catch_up.cursors.updates_after
+
+    def next_updates(feed, *cursor):
+        offered.append(feed.count())
+        return after(feed, *cursor, page_size=100, pages=2)
+
+    monkeypatch.setattr(catch_up.cursors, "PAGE_SIZE", 20)
+    monkeypatch.setattr(catch_up.cursors, "updates_after", lambda feed, *cursor: next_updates(catch_up.cursors.after_cursor(feed, *cursor), *cursor))
+    got = catch_up.catch_up(spark, archive, str(tmp_path / "raw")).collect()
+    assert sorted(r.update_id for r in got) == sorted(f"u{k}" for k in range(1000))
+    assert max(offered) < 300
+
+
 def test_holdings_with_equal_and_negative_balances(spark):
     pick = random.Random(11)
     rows = [
