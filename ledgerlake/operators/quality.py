@@ -74,7 +74,6 @@ def predecessor_pairs(
 ) -> DataFrame:
     """Every row paired with the previous row's value when sorted by ``col`` (per partition).
 
-    Returns ``partition_by..., prev, value``; the first row of each partition
     Returns ``partition_by..., prev, value``; the first row of each partition
     has ``prev`` NULL. Rows are first counted per value (a map-side
     aggregation), so a value repeated many times never lands in one task: a

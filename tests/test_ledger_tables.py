@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlake import RunContext
 from ledgerlake.model import LedgerModel
 from ledgerlake.operators.silver import silver_events, silver_updates
@@ -32,6 +34,20 @@ def test_redelivery_keeps_latest_load_and_greatest_text_on_ties(spark):
     assert silver_updates(raw).count() == 3
 
 
+def test_rounds_come_from_latest_copies_however_their_template_is_written(spark):
+    def opened(uid, number):
+        return update(uid, {0: created(f"c-{uid}", "Splice.Round:IssuingMiningRound", {"round": {"number": number}})})
+
+    loaded = T0 + dt.timedelta(hours=1)
+    raw = raw_rows(spark, [(opened("u1", "1"), loaded), (opened("u2", "2"), loaded), (opened("u3", "3"), loaded),
+                           (update("u3", {0: created("c", "Splice.Amulet:Amulet", {})}), loaded + dt.timedelta(hours=1))])
+    escaped = F.replace("update_json", F.lit("IssuingMiningRound"), F.lit("\\u0049ssuingMiningRound"))
+    raw = raw.withColumn("update_json", F.when(F.col("update_id") == "u2", escaped).otherwise(F.col("update_json")))
+    as_variant = raw.withColumn("update_json", F.parse_json("update_json"))
+    for feed in (raw, as_variant):
+        assert sorted(r.round_number for r in LedgerModel(spark, raw=feed).fact_round_opens.collect()) == [1, 2]
+
+
 def test_event_index_is_numeric_and_roots_flagged(spark):
     events = {n: created(f"c{n}", "Splice.Amulet:Amulet", {"owner": "p::1"}) for n in range(12)}
     doc = update("u9", events, roots=(0, 10))

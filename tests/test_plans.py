@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlake import jobs
@@ -44,3 +46,13 @@ def test_filters_reach_the_scan(spark, sf001, tmp_path):
     events.write.parquet(path)
     text = plan_text(fact_transfer_summary(spark.read.parquet(path)))
     assert "PushedFilters: [IsNotNull(choice), EqualTo(choice,AmuletRules_Transfer)]" in text
+
+
+@pytest.mark.parametrize(("name", "template"), [
+    ("check_sequential_rounds", "IssuingMiningRound"), ("sequence_gaps", "IssuingMiningRound"), ("fact_round_closes", "SummarizingMiningRound"),
+])
+def test_only_updates_that_can_name_a_round_are_parsed(spark, sf001, name, template):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    latest_copy = next(line for line in text.splitlines() if re.search(r"Filter .*_rank#\d+ = 1", line))
+    assert re.search(rf"_rank#\d+ = 1\) AND \(Contains\(update_json#\d+, {template}\)", latest_copy)
+    assert "parseJson" not in latest_copy.split("Contains(")[0]
